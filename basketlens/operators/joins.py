@@ -106,4 +106,4 @@ def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     A left anti join: repeated parent keys change nothing and the output
     keeps the child's columns and repeats.
     """
-    return child.join(parent.select(key), key, "left_anti")
+    return child.join(parent.select(key), key, "left_anti").select(*child.columns)
