@@ -1,0 +1,113 @@
+"""File-system steps of the sinks, through Hadoop's FileSystem API.
+
+Spark writes a folder of part files.  Publishing one of them under a chosen
+name is a rename done from the Spark driver with the cluster's own Hadoop
+client, so it works on HDFS, object stores and local disks alike, and never
+moves data through Python.  Only staging folders created by this module are
+ever deleted.
+"""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+STAGING_PREFIX = "_staging-"
+
+
+def _jvm(spark: SparkSession):
+    return spark.sparkContext._jvm
+
+
+def _conf(spark: SparkSession):
+    return spark.sparkContext._jsc.hadoopConfiguration()
+
+
+def hpath(spark: SparkSession, path: str):
+    return _jvm(spark).org.apache.hadoop.fs.Path(path)
+
+
+def filesystem(spark: SparkSession, path: str):
+    return hpath(spark, path).getFileSystem(_conf(spark))
+
+
+def join(*parts: str) -> str:
+    return posixpath.join(*parts)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    return bool(filesystem(spark, path).exists(hpath(spark, path)))
+
+
+def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> list[str]:
+    """Paths of all files below a folder."""
+    fs = filesystem(spark, folder)
+    it = fs.listFiles(hpath(spark, folder), recursive)
+    out = []
+    while it.hasNext():
+        out.append(it.next().getPath().toString())
+    return out
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly inside a folder."""
+    fs = filesystem(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(hpath(spark, folder))]
+
+
+def mkdirs(spark: SparkSession, folder: str) -> None:
+    filesystem(spark, folder).mkdirs(hpath(spark, folder))
+
+
+def _is_local_checksum_fs(spark: SparkSession, fs) -> bool:
+    cls = _jvm(spark).java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem")
+    return bool(cls.isInstance(fs))
+
+
+def rename_replacing(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file to ``dst``, atomically replacing an older file there.
+
+    On a local disk a POSIX rename replaces the target (checksum side files
+    stay behind in staging).  Elsewhere Hadoop's FileContext rename with
+    OVERWRITE does the same.
+    """
+    fs = filesystem(spark, dst)
+    s, d = hpath(spark, src), hpath(spark, dst)
+    fs.mkdirs(d.getParent())
+    if _is_local_checksum_fs(spark, fs):
+        if not fs.getRawFileSystem().rename(s, d):
+            raise OSError(f"could not move {src} to {dst}")
+        return
+    jvm = _jvm(spark)
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(d.toUri(), _conf(spark))
+    opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    fc.rename(s, d, opts)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A fresh, uniquely named folder under ``parent``, removed afterwards.
+
+    The folder name starts with an underscore, so readers of ``parent``
+    skip it while a write is in progress.  It is removed on success and on
+    error; nothing else is ever deleted.
+    """
+    path = join(parent, f"{STAGING_PREFIX}{uuid.uuid4().hex}")
+    try:
+        yield path
+    finally:
+        fs = filesystem(spark, path)
+        p = hpath(spark, path)
+        if fs.exists(p):
+            fs.delete(p, True)
+
+
+def part_files(spark: SparkSession, folder: str) -> list[str]:
+    """Data files Spark wrote under a folder (``part-*``), in name order."""
+    files = [f for f in list_files(spark, folder) if posixpath.basename(f).startswith("part-")]
+    return sorted(files)
