@@ -55,7 +55,7 @@ def daily_sales_cents(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     )
 
 
-def _daily_columns(daily: DataFrame) -> list:
+def daily_columns(daily: DataFrame) -> list:
     parts = calendar_parts(F.col(SALE_DATE))
     revenue = from_cents(F.col("revenue_cents"))
     return [
@@ -77,7 +77,7 @@ def daily_sales(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     line value, the long-standing meaning of these report columns.
     """
     daily = daily_sales_cents(orders, order_items)
-    return daily.select(*_daily_columns(daily))
+    return daily.select(*daily_columns(daily))
 
 
 def sales_summary(orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def sales_summary(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     rev7 = from_cents(F.sum("revenue_cents").over(last_seven)) / F.count("revenue_cents").over(last_seven)
     ord7 = F.sum("total_orders").over(last_seven) / F.count("total_orders").over(last_seven)
     return daily.select(
-        *_daily_columns(daily),
+        *daily_columns(daily),
         rev7.alias("revenue_7day_avg"),
         ord7.alias("orders_7day_avg"),
     )
