@@ -13,9 +13,10 @@ Two shapes are offered:
   millions of times never multiplies rows in a shuffle, and the collapse is a
   map-side partial aggregation.
 
-Join algorithms are left to Spark: adaptive execution broadcasts a side
-only when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``
-and splits skewed sort-merge partitions (a product on a tenth of all lines).
+Join algorithms are otherwise left to Spark: adaptive execution broadcasts
+the catalogue side only when its measured size is under
+``spark.sql.autoBroadcastJoinThreshold`` and splits skewed sort-merge
+partitions (a product on a tenth of all lines).
 """
 
 from __future__ import annotations
@@ -29,6 +30,13 @@ from basketlens.operators.filters import completed_orders
 
 COPIES = "copies"
 
+# The collapsed order side grows with order volume.  Adaptive execution
+# would broadcast it whenever a small run makes it fit under the threshold,
+# collecting it through the driver first, which costs more than the shuffle
+# it saves; at volume it is never broadcast anyway.  So it always meets the
+# lines in a sort-merge join, which spills and splits skewed partitions.
+ORDER_SIDE_JOIN = "merge"
+
 
 def collapse_copies(df: DataFrame, keys: Sequence[str], name: str = COPIES) -> DataFrame:
     """One row per distinct value of ``keys`` with the number of rows it had."""
@@ -83,7 +91,7 @@ def weighted_completed_lines(
     combinations the output row stands for.
     """
     order_side = collapse_copies(completed_orders(orders), ["order_id", *order_columns], "order_copies")
-    lines = order_items.join(order_side, "order_id", "inner")
+    lines = order_items.join(order_side.hint(ORDER_SIDE_JOIN), "order_id", "inner")
     weight = F.col("order_copies")
     if products is not None:
         product_side = collapse_copies(products, ["product_id", *product_columns], "product_copies")

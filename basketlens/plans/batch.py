@@ -15,9 +15,14 @@ Steps:
    * ``customer_behavior_analysis.parquet``
    * optionally ``quality_reports/``: the customer 360 quality report as JSON.
 
-Each table is persisted while it is written and counted, then released, so
-the plan behind it runs once.  A rerun into the same folder replaces the
-outputs.  Run from the command line with ``python -m basketlens.plans.batch``.
+The CSV inputs are parsed once and staged as Parquet in a fresh folder
+(under ``spark.checkpoint.dir`` when the session names one, else inside the
+output folder), so checks and tables read only the columns they need, and
+a lost executor recomputes from the staged files, never from the CSV.  The
+staging folder is removed at the end.  Each output table is persisted
+while it is written and counted, then released, so the plan behind it runs
+once.  A rerun into the same folder replaces the outputs.  Run from the
+command line with ``python -m basketlens.plans.batch``.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ from __future__ import annotations
 import argparse
 import datetime as _dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -85,6 +91,28 @@ def read_inputs(spark: SparkSession, input_path: str, options=None) -> dict[str,
     }
 
 
+def _work_parent(spark: SparkSession, output_path: str) -> str:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return shared or output_path
+
+
+def _concurrently(tasks: list) -> list:
+    """Run independent Spark actions as concurrent jobs; results in task order."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
+def stage_inputs(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each parsed input once as Parquet under ``folder`` and read it back.
+
+    The four files are parsed by concurrent jobs.
+    """
+    paths = {name: fsys.join(folder, f"{name}.parquet") for name in tables}
+    _concurrently([lambda df=df, p=paths[name]: df.write.parquet(p) for name, df in tables.items()])
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
+
+
 def _write_counted(df: DataFrame, write) -> int:
     """Persist, write, count from the persisted rows, release."""
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -105,10 +133,16 @@ def run_batch(
 ) -> BatchResult:
     """Run the whole batch job; returns the manifest (output, path, row_count)."""
     when = resolve_as_of(as_of)
-    tables = read_inputs(spark, input_path, csv_options)
-    customers, products = tables["customers"], tables["products"]
-    orders, items = tables["shop_orders"], tables["order_items"]
+    fsys.mkdirs(spark, output_path)
+    with fsys.staging_folder(spark, _work_parent(spark, output_path)) as work:
+        tables = stage_inputs(spark, read_inputs(spark, input_path, csv_options), work)
+        checks_df = _run_checks(spark, tables)
+        manifest = _build_and_write(spark, tables, output_path, when, generate_reports)
+    return BatchResult(spark.createDataFrame(manifest, MANIFEST_SCHEMA), checks_df)
 
+
+def _run_checks(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """The nine input checks in one job; failures are logged, never raised."""
     checks = input_quality_suite(tables)
     check_rows = checks.collect()
     for row in check_rows:
@@ -121,48 +155,56 @@ def run_batch(
                 row["failing_rows"],
                 row["total_rows"],
             )
-    checks_df = spark.createDataFrame(check_rows, checks.schema)
-
-    manifest = []
+    return spark.createDataFrame(check_rows, checks.schema)
 
-    c360 = customer_360(customers, orders, when)
-    kept_c360 = c360.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_named_csv(kept_c360, output_path, CUSTOMER_360_FILE)
-        manifest.append(("customer_360", CUSTOMER_360_FILE, kept_c360.count()))
 
-        perf_name = snapshot_name(PRODUCT_PERFORMANCE_BASE, "csv", when)
+def _build_and_write(spark, tables, output_path, when, generate_reports) -> list:
+    """Build and write the four tables (and the report) as concurrent jobs."""
+    customers, products = tables["customers"], tables["products"]
+    orders, items = tables["shop_orders"], tables["order_items"]
+    perf_name = snapshot_name(PRODUCT_PERFORMANCE_BASE, "csv", when)
+
+    def customer_view() -> list:
+        kept = customer_360(customers, orders, when).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_named_csv(kept, output_path, CUSTOMER_360_FILE)
+            rows = [("customer_360", CUSTOMER_360_FILE, kept.count())]
+            if generate_reports:
+                report = quality_report(kept, QUALITY_REPORT_NAME, when)
+                write_quality_report(report, output_path, QUALITY_REPORT_FOLDER)
+                rows.append(("quality_report", QUALITY_REPORT_FOLDER, 1))
+            return rows
+        finally:
+            kept.unpersist()
+
+    def performance() -> list:
         n = _write_counted(
             product_performance(products, orders, items),
             lambda d: write_named_csv(d, output_path, perf_name),
         )
-        manifest.append(("product_performance", perf_name, n))
+        return [("product_performance", perf_name, n)]
 
-        summary = sales_summary(orders, items).withColumns(
-            {"year": F.col("order_year"), "month": F.col("order_month")}
-        )
+    def summary() -> list:
+        daily = sales_summary(orders, items).withColumns({"year": F.col("order_year"), "month": F.col("order_month")})
         n = _write_counted(
-            summary,
+            daily,
             lambda d: write_partitioned_csv(
                 d, fsys.join(output_path, SALES_SUMMARY_FOLDER), ["year", "month"], SALES_SUMMARY_PREFIX
             ),
         )
-        manifest.append(("sales_summary", SALES_SUMMARY_FOLDER, n))
+        return [("sales_summary", SALES_SUMMARY_FOLDER, n)]
 
+    def behavior() -> list:
         n = _write_counted(
             customer_behavior(customers, orders, items, products),
             lambda d: write_named_parquet(d, output_path, CUSTOMER_BEHAVIOR_FILE),
         )
-        manifest.append(("customer_behavior", CUSTOMER_BEHAVIOR_FILE, n))
+        return [("customer_behavior", CUSTOMER_BEHAVIOR_FILE, n)]
 
-        if generate_reports:
-            report = quality_report(kept_c360, QUALITY_REPORT_NAME, when)
-            write_quality_report(report, output_path, QUALITY_REPORT_FOLDER)
-            manifest.append(("quality_report", QUALITY_REPORT_FOLDER, 1))
-    finally:
-        kept_c360.unpersist()
-
-    return BatchResult(spark.createDataFrame(manifest, MANIFEST_SCHEMA), checks_df)
+    parts = _concurrently([customer_view, performance, summary, behavior])
+    rows = [row for part in parts for row in part]
+    order = ["customer_360", "product_performance", "sales_summary", "customer_behavior", "quality_report"]
+    return sorted(rows, key=lambda r: order.index(r[0]))
 
 
 def main(argv=None) -> None:
@@ -177,6 +219,7 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName("basketlens-batch").getOrCreate()
     try:
         result = run_batch(spark, args.input_path, args.output_path, args.as_of, args.generate_reports)
+        result.checks.show(truncate=False)
         result.manifest.show(truncate=False)
     finally:
         spark.stop()
@@ -184,4 +227,3 @@ def main(argv=None) -> None:
 
 if __name__ == "__main__":
     main()
-
