@@ -100,12 +100,15 @@ def weighted_completed_lines(
     return lines.withColumn(COPIES, weight).drop("order_copies", "product_copies")
 
 
-def enrich_dimension(dimension: DataFrame, metrics: DataFrame, key: str) -> DataFrame:
+def enrich_dimension(dimension: DataFrame, metrics: DataFrame, key: str, strategy: str | None = None) -> DataFrame:
     """Attach per-key metrics to every dimension row, keeping rows without any.
 
     Metrics are not zero-filled: a member with no activity gets NULLs.
+    ``strategy`` is an optional join hint for the metrics side, such as
+    ``"merge"`` for metrics that grow with data volume (per customer).
     """
-    return dimension.join(metrics, key, "left")
+    side = metrics.hint(strategy) if strategy else metrics
+    return dimension.join(side, key, "left")
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
