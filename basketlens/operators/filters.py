@@ -43,3 +43,24 @@ def regex_search(df: DataFrame, column: str, pattern: str) -> DataFrame:
     Matching is case-sensitive and unanchored; NULL never matches.
     """
     return df.where(F.col(column).cast("string").rlike(pattern))
+
+
+def derive_line_value(
+    df: DataFrame,
+    price: str = "price",
+    quantity: str = "quantity",
+    date: str = "date",
+) -> DataFrame:
+    """Add ``total_value`` = price * quantity and ``year`` and ``month`` of a date.
+
+    The date may be a date, a timestamp or text such as ``2024-01-15``;
+    text that is not a date gives NULL year and month instead of failing.
+    """
+    day = F.col(date).try_cast("date")
+    return df.withColumns(
+        {
+            "total_value": F.col(price) * F.col(quantity),
+            "year": F.year(day),
+            "month": F.month(day),
+        }
+    )
