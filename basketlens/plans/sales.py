@@ -98,6 +98,29 @@ def sales_summary(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     )
 
 
+def monthly_category_sales(orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Completed sales per UTC month and product category.
+
+    Lines of completed orders matched to catalogue rows (unknown products
+    drop out; repeated order or product rows repeat lines, as in every
+    sales measure).  Per (year, month, category): order_lines, distinct
+    buyers (non-NULL customer_id), exact revenue (sum of line_total) and
+    units (sum of quantity).  NULL month and NULL category are groups.
+    """
+    dated = orders.withColumn(SALE_DATE, utc_date_of(orders, "order_date"))
+    lines = weighted_completed_lines(dated, order_items, ["customer_id", SALE_DATE], products, ["category"])
+    w = F.col(COPIES)
+    monthly = lines.withColumns({"year": F.year(SALE_DATE), "month": F.month(SALE_DATE)}).groupBy(
+        "year", "month", "category"
+    )
+    return monthly.agg(
+        F.sum(w).alias("order_lines"),
+        F.count_distinct("customer_id").alias("buyers"),
+        from_cents(F.sum(cents("line_total") * w)).alias("revenue"),
+        F.sum(F.col("quantity").cast("long") * w).alias("units"),
+    )
+
+
 def recent_sales(summary: DataFrame, n: int = 10) -> DataFrame:
     """The n latest days of a daily summary (year, month, day descending, NULL last)."""
     return summary.orderBy(
@@ -196,6 +219,11 @@ def sales_summary_job(spark, folder: str) -> DataFrame:
     return sales_summary(t.orders, t.order_items)
 
 
+def monthly_category_sales_job(spark, folder: str) -> DataFrame:
+    t = load_retail_tables(spark, folder)
+    return monthly_category_sales(t.orders, t.order_items, t.products)
+
+
 def recent_sales_job(spark, folder: str) -> DataFrame:
     return recent_sales(sales_summary_job(spark, folder))
 
@@ -265,6 +293,20 @@ FROM ({_DAILY_CENTS_SQL})
 WINDOW w AS (ORDER BY sale_date ASC NULLS FIRST ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
 
+MONTHLY_CATEGORY_SALES_SQL = """
+SELECT CAST(year(timezone('UTC', o.order_date)) AS INTEGER) AS year,
+       CAST(month(timezone('UTC', o.order_date)) AS INTEGER) AS month,
+       p.category,
+       count(*) AS order_lines,
+       count(DISTINCT o.customer_id) AS buyers,
+       sum(CAST(round(i.line_total * 100) AS BIGINT)) / 100 AS revenue,
+       CAST(sum(i.quantity) AS BIGINT) AS units
+FROM order_items i
+JOIN shop_orders o ON o.order_id = i.order_id AND o.status = 'Completed'
+JOIN products p ON p.product_id = i.product_id
+GROUP BY ALL
+"""
+
 RECENT_SALES_SQL = f"""
 SELECT * FROM ({SALES_SUMMARY_SQL})
 ORDER BY order_year DESC NULLS LAST, order_month DESC NULLS LAST, order_day DESC NULLS LAST
