@@ -39,14 +39,6 @@ def money_sum(col: Column | str, weight: Column | None = None) -> Column:
     return from_cents(F.sum(weighted(cents(col), weight)))
 
 
-def present_count(col: Column | str, weight: Column | None = None) -> Column:
-    """Number of non-NULL values (weighted by ``weight`` copies)."""
-    c = F.col(col) if isinstance(col, str) else col
-    if weight is None:
-        return F.count(c)
-    return F.coalesce(F.sum(F.when(c.isNotNull(), weight)), F.lit(0).cast("long"))
-
-
 def money_mean(col: Column | str, weight: Column | None = None) -> Column:
     """Exact sum divided by the count of non-NULL values; NULL when none."""
     c = F.col(col) if isinstance(col, str) else col

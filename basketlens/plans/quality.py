@@ -45,9 +45,6 @@ PRODUCT_RANGES = {
     "weight": (0, 100),
 }
 
-SUITE_COLUMNS = ["check", "table_name", "column_name", "failing_rows", "total_rows", "passed"]
-
-
 def input_quality_suite(tables: dict[str, DataFrame], threshold: float = NULL_THRESHOLD) -> DataFrame:
     """Twelve check rows over the four inputs, computed by one action."""
     parts = []

@@ -18,20 +18,6 @@ from basketlens.sources.tables import load_retail_tables
 
 SALE_DATE = "sale_date"
 
-SALES_SUMMARY_COLUMNS = [
-    "order_year",
-    "order_month",
-    "order_day",
-    "total_orders",
-    "unique_customers",
-    "total_revenue",
-    "avg_order_value",
-    "total_units_sold",
-    "revenue_7day_avg",
-    "orders_7day_avg",
-]
-
-
 def _with_sale_date(orders: DataFrame) -> DataFrame:
     return orders.withColumn(SALE_DATE, utc_date_of(orders, "order_date"))
 

@@ -12,8 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.schemas import SCHEMAS
-
 TABLE_NAMES = ("customers", "products", "shop_orders", "order_items")
 
 
@@ -52,8 +50,3 @@ def load_retail_tables(spark: SparkSession, folder: str) -> RetailTables:
         orders=read_table(spark, folder, "shop_orders"),
         order_items=read_table(spark, folder, "order_items"),
     )
-
-
-def declared_schema(name: str):
-    """Declared schema of a retail table by its stored name."""
-    return SCHEMAS[name]
