@@ -80,3 +80,29 @@ def test_approximate_profile_is_close(spark, tables):
             assert approx[name] == n
         else:
             assert abs(approx[name] - n) <= 0.15 * n
+
+
+def test_reading_csv_with_a_declared_schema_starts_no_job(spark, scratch_dir):
+    import os
+
+    from basketlens.schemas import ORDERS_SCHEMA
+    from basketlens.sources.files import read_csv_with_schema
+
+    path = os.path.join(scratch_dir, "orders.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(",".join(fld.name for fld in ORDERS_SCHEMA.fields) + "\n")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("load-only", "loading")
+    try:
+        df = read_csv_with_schema(spark, path, ORDERS_SCHEMA)
+        assert list(tracker.getJobIdsForGroup("load-only")) == []
+    finally:
+        spark.sparkContext.setJobGroup("other", "after")
+    assert df.schema == ORDERS_SCHEMA or [f.name for f in df.schema.fields] == [f.name for f in ORDERS_SCHEMA.fields]
+
+
+def test_views_keep_every_dimension_row(spark, odd_dir):
+    t = load_retail_tables(spark, odd_dir)
+    assert C.customer_360(t.customers, t.orders, "2025-01-01").count() == t.customers.count()
+    assert C.customer_behavior(t.customers, t.orders, t.order_items, t.products).count() == t.customers.count()
+    assert P.product_performance(t.products, t.orders, t.order_items).count() == t.products.count()
