@@ -45,33 +45,78 @@ PRODUCT_RANGES = {
     "weight": (0, 100),
 }
 
-def input_quality_suite(tables: dict[str, DataFrame], threshold: float = NULL_THRESHOLD) -> DataFrame:
-    """Twelve check rows over the four inputs, computed by one action."""
-    parts = []
-    for table, columns in NULL_CHECKS:
-        counts = Q.null_counts(tables[table], columns)
-        parts.append(
-            counts.select(
-                F.lit("nulls").alias("check"),
-                F.lit(table).alias("table_name"),
-                "column_name",
-                F.col("null_count").alias("failing_rows"),
-                "total_rows",
-                Q.null_share_passes(F.col("null_count"), F.col("total_rows"), threshold).alias("passed"),
-            )
+def key_and_null_summary(df: DataFrame, key: str, null_columns: list[str]) -> DataFrame:
+    """One row: total_rows, distinct key values (NULL as one) and NULLs per column.
+
+    A single aggregation by the key serves both checks: the group sizes sum
+    to the row count, the groups are the distinct keys, and NULL counts are
+    summed over groups.  Partial aggregation keeps hot keys map-side.
+    """
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_z{i}") for i, c in enumerate(null_columns)],
+    )
+    zero = F.lit(0).cast("long")
+    return per_key.agg(
+        F.coalesce(F.sum("_n"), zero).alias("total_rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        *[F.coalesce(F.sum(f"_z{i}"), zero).alias(f"_z{i}") for i in range(len(null_columns))],
+    )
+
+
+def _table_checks(df: DataFrame, table: str, key: str | None, null_columns: list[str], threshold: float) -> DataFrame:
+    """NULL rows (one per column) and, with a key, the duplicate row of one table."""
+    if key is None:
+        counts = Q.null_counts(df, null_columns)
+        return counts.select(
+            F.lit("nulls").alias("check"),
+            F.lit(table).alias("table_name"),
+            "column_name",
+            F.col("null_count").alias("failing_rows"),
+            "total_rows",
+            Q.null_share_passes(F.col("null_count"), F.col("total_rows"), threshold).alias("passed"),
         )
-    for table, key in DUPLICATE_CHECKS:
-        dup = Q.check_duplicates(tables[table], [key])
-        parts.append(
-            dup.select(
-                F.lit("duplicates").alias("check"),
-                F.lit(table).alias("table_name"),
-                F.lit(key).alias("column_name"),
-                F.col("duplicate_count").alias("failing_rows"),
-                "total_rows",
-                "passed",
-            )
+    summary = key_and_null_summary(df, key, null_columns)
+    rows = [
+        F.struct(
+            F.lit("nulls").alias("check"),
+            F.lit(c).alias("column_name"),
+            F.col(f"_z{i}").alias("failing_rows"),
+            Q.null_share_passes(F.col(f"_z{i}"), F.col("total_rows"), threshold).alias("passed"),
         )
+        for i, c in enumerate(null_columns)
+    ]
+    surplus = F.col("total_rows") - F.col("distinct_rows")
+    rows.append(
+        F.struct(
+            F.lit("duplicates").alias("check"),
+            F.lit(key).alias("column_name"),
+            surplus.alias("failing_rows"),
+            (surplus == 0).alias("passed"),
+        )
+    )
+    return summary.select("total_rows", F.inline(F.array(*rows))).select(
+        "check",
+        F.lit(table).alias("table_name"),
+        "column_name",
+        "failing_rows",
+        "total_rows",
+        "passed",
+    )
+
+
+def input_quality_suite(tables: dict[str, DataFrame], threshold: float = NULL_THRESHOLD) -> DataFrame:
+    """Twelve check rows over the four inputs, computed by one action.
+
+    A table with both NULL checks and a duplicate-key check is aggregated
+    once by its key for all of them.
+    """
+    keys = dict(DUPLICATE_CHECKS)
+    nulls = dict(NULL_CHECKS)
+    parts = [
+        _table_checks(tables[table], table, keys.get(table), nulls.get(table, []), threshold)
+        for table in dict.fromkeys([t for t, _ in NULL_CHECKS] + [t for t, _ in DUPLICATE_CHECKS])
+    ]
     for child, key, parent in ORPHAN_CHECKS:
         ref = Q.check_referential_integrity(tables[child], tables[parent], key)
         parts.append(
