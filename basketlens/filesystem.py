@@ -1,4 +1,4 @@
-"""File-system steps of the sinks, through Hadoop's FileSystem API.
+"""File-system steps through Hadoop's FileSystem API.
 
 Spark writes a folder of part files.  Publishing one of them under a chosen
 name is a rename done from the Spark driver with the cluster's own Hadoop

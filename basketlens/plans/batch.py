@@ -44,7 +44,7 @@ from basketlens.plans.products import product_performance
 from basketlens.plans.quality import input_quality_suite
 from basketlens.plans.sales import sales_summary
 from basketlens.schemas import CUSTOMERS_SCHEMA, ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA
-from basketlens.sinks import filesystem as fsys
+from basketlens import filesystem as fsys
 from basketlens.sinks.files import (
     snapshot_name,
     write_named_csv,

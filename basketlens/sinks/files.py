@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import resolve_as_of
-from basketlens.sinks import filesystem as fsys
+from basketlens import filesystem as fsys
 
 CSV_DEFAULTS = {"timeZone": "UTC"}
 JSON_DEFAULTS = {"timeZone": "UTC"}
