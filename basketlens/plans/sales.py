@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.dates import calendar_parts, utc_date_of
 from basketlens.functions.money import cents, from_cents
-from basketlens.operators.joins import COPIES, weighted_completed_lines
+from basketlens.operators.joins import COPIES, completed_lines, weighted_completed_lines
 from basketlens.sources.tables import load_retail_tables
 
 SALE_DATE = "sale_date"
@@ -210,6 +210,17 @@ def monthly_category_sales_job(spark, folder: str) -> DataFrame:
     return monthly_category_sales(t.orders, t.order_items, t.products)
 
 
+def completed_lines_job(spark, folder: str) -> DataFrame:
+    """Order lines of completed orders with the buyer and order time."""
+    t = load_retail_tables(spark, folder)
+    return completed_lines(t.orders, t.order_items, ["customer_id", "order_date"])
+
+
+def daily_sales_job(spark, folder: str) -> DataFrame:
+    t = load_retail_tables(spark, folder)
+    return daily_sales(t.orders, t.order_items)
+
+
 def recent_sales_job(spark, folder: str) -> DataFrame:
     return recent_sales(sales_summary_job(spark, folder))
 
@@ -293,6 +304,11 @@ JOIN products p ON p.product_id = i.product_id
 GROUP BY ALL
 """
 
+COMPLETED_LINES_SQL = """
+SELECT i.*, o.customer_id, o.order_date
+FROM order_items i JOIN shop_orders o ON o.order_id = i.order_id AND o.status = 'Completed'
+"""
+
 RECENT_SALES_SQL = f"""
 SELECT * FROM ({SALES_SUMMARY_SQL})
 ORDER BY order_year DESC NULLS LAST, order_month DESC NULLS LAST, order_day DESC NULLS LAST
