@@ -45,6 +45,7 @@ PRODUCT_RANGES = {
     "weight": (0, 100),
 }
 
+
 def key_and_null_summary(df: DataFrame, key: str, null_columns: list[str]) -> DataFrame:
     """One row: total_rows, distinct key values (NULL as one) and NULLs per column.
 

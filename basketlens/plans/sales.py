@@ -18,6 +18,7 @@ from basketlens.sources.tables import load_retail_tables
 
 SALE_DATE = "sale_date"
 
+
 def _with_sale_date(orders: DataFrame) -> DataFrame:
     return orders.withColumn(SALE_DATE, utc_date_of(orders, "order_date"))
 

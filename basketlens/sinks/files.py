@@ -193,9 +193,10 @@ def export_table(df: DataFrame, output_path: str, name: str, format: str = "json
     spark = df.sparkSession
     records = df.select(
         F.lit(1).alias("_part"),
-        F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": str(not keep_nulls).lower(), "timeZone": "UTC"}).alias(
-            "_json"
-        ),
+        F.to_json(
+            F.struct(*[F.col(f"`{c}`") for c in df.columns]),
+            {"ignoreNullFields": str(not keep_nulls).lower(), "timeZone": "UTC"},
+        ).alias("_json"),
     )
     brackets = spark.createDataFrame([(0, "["), (2, "]")], "_part int, _json string")
     # One ordered partition: "[" first, the records, "]" last; every record
