@@ -63,7 +63,8 @@ def epoch_micros_of(df: DataFrame, name: str) -> Column:
     if isinstance(dtype, DateType):
         return F.unix_date(col).cast("long") * F.lit(MICROS_PER_DAY)
     if isinstance(dtype, TimestampNTZType):
-        return F.unix_micros(F.to_utc_timestamp(col, "UTC"))
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return F.timestamp_diff("MICROSECOND", epoch, col)
     return F.unix_micros(col)
 
 
