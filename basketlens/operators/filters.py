@@ -10,6 +10,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from basketlens.functions.dates import utc_date_of
 
 COMPLETED = "Completed"
 CANCELLED = "Cancelled"
@@ -53,10 +56,14 @@ def derive_line_value(
 ) -> DataFrame:
     """Add ``total_value`` = price * quantity and ``year`` and ``month`` of a date.
 
-    The date may be a date, a timestamp or text such as ``2024-01-15``;
-    text that is not a date gives NULL year and month instead of failing.
+    The date may be a date, a timestamp (its UTC day counts) or text such
+    as ``2024-01-15``; text that is not a date gives NULL year and month
+    instead of failing.
     """
-    day = F.col(date).try_cast("date")
+    if isinstance(df.schema[date].dataType, StringType):
+        day = F.col(date).try_cast("date")
+    else:
+        day = utc_date_of(df, date)
     return df.withColumns(
         {
             "total_value": F.col(price) * F.col(quantity),

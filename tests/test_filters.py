@@ -35,3 +35,17 @@ def test_derive_line_value_from_text_dates(spark):
     df = spark.createDataFrame(rows, "date string, price double, quantity bigint")
     got = [(r.total_value, r.year, r.month) for r in Fl.derive_line_value(df).collect()]
     assert got == [(30.0, 2024, 1), (5.0, 2024, 2), (1.0, None, None)]
+
+
+def test_derive_line_value_from_instants_uses_utc_days(spark):
+    import datetime as dt
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        when = dt.datetime(2024, 2, 1, 3, 0, tzinfo=dt.timezone.utc)
+        df = spark.createDataFrame([(when, 2.0, 3)], "date timestamp, price double, quantity int")
+        row = Fl.derive_line_value(df).first()
+        assert (row.total_value, row.year, row.month) == (6.0, 2024, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
