@@ -196,6 +196,10 @@ def dq_column_profile_approx_job(spark, folder: str) -> DataFrame:
     return _rounded_profile(Q.column_profile(read_table(spark, folder, "products"), approximate=True))
 
 
+def duplicate_row_report_job(spark, folder: str) -> DataFrame:
+    return Q.repeated_rows(read_table(spark, folder, "order_items"))
+
+
 def dq_report_job(spark, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return Q.quality_report(read_table(spark, folder, "order_items"), "order_items", as_of)
 
@@ -308,6 +312,10 @@ SELECT count(*) AS total_records,
 FROM order_items
 """
 
+DUPLICATE_ROW_REPORT_SQL = """
+SELECT *, count(*) AS count FROM order_items GROUP BY ALL HAVING count(*) > 1
+"""
+
 ORPHAN_ROWS_SQL = """
 SELECT * FROM order_items i
 WHERE i.product_id IS NULL OR NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = i.product_id)
