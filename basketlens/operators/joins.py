@@ -49,7 +49,7 @@ def completed_lines(orders: DataFrame, order_items: DataFrame, order_columns: Se
     A repeated order row repeats its lines; lines of unknown orders drop out.
     """
     cols = ["order_id", *order_columns]
-    return order_items.join(completed_orders(orders).select(*cols), "order_id", "inner")
+    return order_items.join(completed_orders(orders).select(*cols).hint(ORDER_SIDE_JOIN), "order_id", "inner")
 
 
 def purchase_lines(orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.dates import calendar_parts, utc_date_of
 from basketlens.functions.money import cents, from_cents
-from basketlens.operators.joins import COPIES, completed_lines, weighted_completed_lines
+from basketlens.operators.joins import COPIES, ORDER_SIDE_JOIN, completed_lines, weighted_completed_lines
 from basketlens.sources.tables import load_retail_tables
 
 SALE_DATE = "sale_date"
@@ -152,7 +152,7 @@ def order_totals(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 def line_values(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Order lines (of any order status) with value and order year and month."""
     dated = orders.select("order_id", utc_date_of(orders, "order_date").alias("_day"))
-    joined = order_items.join(dated, "order_id", "inner")
+    joined = order_items.join(dated.hint(ORDER_SIDE_JOIN), "order_id", "inner")
     return joined.select(
         "order_id",
         "product_id",
