@@ -12,6 +12,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -89,6 +90,21 @@ def rename_replacing(spark: SparkSession, src: str, dst: str) -> None:
     fc.rename(s, d, opts)
 
 
+def rename_all(spark: SparkSession, moves: list[tuple[str, str]], threads: int = 16) -> None:
+    """Publish many files at once; file-system calls run on a few threads.
+
+    Renames are metadata operations, so with thousands of partitions the
+    time goes to round trips, which overlap here.
+    """
+    if len(moves) <= 1:
+        for src, dst in moves:
+            rename_replacing(spark, src, dst)
+        return
+    with ThreadPoolExecutor(max_workers=min(threads, len(moves))) as pool:
+        for done in [pool.submit(rename_replacing, spark, src, dst) for src, dst in moves]:
+            done.result()
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A fresh, uniquely named folder under ``parent``, removed afterwards.

@@ -153,13 +153,15 @@ def write_partitioned_csv(
         for part in fsys.part_files(spark, staging):
             rel_dir = posixpath.dirname(fsys.hpath(spark, part).toUri().getPath())[len(base) :].strip("/")
             by_dir.setdefault(rel_dir, []).append(part)
+        moves = []
         for rel_dir, parts in sorted(by_dir.items()):
             values = _partition_values(rel_dir, cols)
             suffix = "_".join(f"{k}_{values.get(k, '')}" for k in cols)
             stem = f"{file_prefix}_{suffix}"
             for i, part in enumerate(parts):
                 name = f"{stem}.csv" if len(parts) == 1 else f"{stem}_{i + 1}.csv"
-                fsys.rename_replacing(spark, part, fsys.join(output_path, rel_dir, name))
+                moves.append((part, fsys.join(output_path, rel_dir, name)))
+        fsys.rename_all(spark, moves)
     return output_path
 
 
