@@ -78,6 +78,8 @@ def rename_replacing(spark: SparkSession, src: str, dst: str) -> None:
     """
     fs = filesystem(spark, dst)
     s, d = hpath(spark, src), hpath(spark, dst)
+    if fs.exists(d) and fs.getFileStatus(d).isDirectory():
+        raise IsADirectoryError(f"{dst} is a folder; a single file cannot replace it")
     fs.mkdirs(d.getParent())
     if _is_local_checksum_fs(spark, fs):
         if not fs.getRawFileSystem().rename(s, d):

@@ -150,3 +150,11 @@ def test_quality_report_rerun_replaces(spark, scratch_dir):
     back = spark.read.json(os.path.join(scratch_dir, "quality_reports"))
     assert back.count() == 1
     assert back.first().dataframe_name == "items"
+
+
+def test_named_file_never_replaces_a_folder(spark, customers, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "c.csv", "part"))
+    with pytest.raises(Exception):
+        W.write_named_csv(customers, scratch_dir, "c.csv")
+    assert os.path.isdir(os.path.join(scratch_dir, "c.csv", "part"))
+    assert _names(scratch_dir) == ["c.csv"]
