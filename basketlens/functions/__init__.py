@@ -1,0 +1 @@
+"""Column expressions: exact money sums, UTC calendar parts and business labels."""

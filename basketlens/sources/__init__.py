@@ -1,0 +1 @@
+"""Table loading and readers for CSV, JSON and Parquet."""
