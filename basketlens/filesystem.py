@@ -60,6 +60,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath(spark, folder))]
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a file or folder, from file-system metadata only."""
+    return int(filesystem(spark, path).getContentSummary(hpath(spark, path)).getLength())
+
+
 def mkdirs(spark: SparkSession, folder: str) -> None:
     filesystem(spark, folder).mkdirs(hpath(spark, folder))
 

@@ -74,6 +74,9 @@ QUALITY_REPORT_NAME = "customer_360_view"
 
 MANIFEST_SCHEMA = "output string, path string, row_count bigint"
 
+# Target bytes per shuffle partition when the command line sizes shuffles.
+SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+
 
 @dataclass
 class BatchResult:
@@ -207,6 +210,17 @@ def _build_and_write(spark, tables, output_path, when, generate_reports) -> list
     return sorted(rows, key=lambda r: order.index(r[0]))
 
 
+def shuffle_partitions_for(input_bytes: int, cores: int, target_bytes: int = SHUFFLE_PARTITION_BYTES) -> int:
+    """Shuffle partitions so that each holds about ``target_bytes`` of input.
+
+    Adaptive execution merges partitions that turn out small and splits
+    skewed ones, but it cannot split partitions that are all too large, so
+    the starting count must grow with the input.  Never fewer than twice
+    the cores.
+    """
+    return max(2 * cores, -(-input_bytes // target_bytes))
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description="Retail batch job")
     parser.add_argument("--input-path", required=True, help="folder holding the four CSV inputs")
@@ -217,6 +231,11 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(level=args.log_level)
     spark = SparkSession.builder.appName("basketlens-batch").getOrCreate()
+    if not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
+        size = fsys.total_bytes(spark, args.input_path)
+        partitions = shuffle_partitions_for(size, spark.sparkContext.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        log.info("input is %s bytes; using %s shuffle partitions", size, partitions)
     try:
         result = run_batch(spark, args.input_path, args.output_path, args.as_of, args.generate_reports)
         result.checks.show(truncate=False)

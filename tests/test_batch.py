@@ -48,3 +48,42 @@ def test_batch_layout_counts_and_rerun(spark, tmp_path):
     ).csv(os.path.join(out, "customer_360_view_analysis.csv"))
     assert written.count() == t.customers.count()
     assert written.columns[:10] == [f.name for f in CUSTOMERS_SCHEMA.fields]
+
+
+def test_shuffle_partitions_grow_with_input():
+    from basketlens.plans.batch import SHUFFLE_PARTITION_BYTES, shuffle_partitions_for
+
+    assert shuffle_partitions_for(10_000, cores=8) == 16
+    assert shuffle_partitions_for(100 * 2**40, cores=8) == 100 * 2**40 // SHUFFLE_PARTITION_BYTES
+    assert shuffle_partitions_for(SHUFFLE_PARTITION_BYTES * 40 + 1, cores=8) == 41
+
+
+def test_total_bytes_reads_metadata(spark, tmp_path):
+    from basketlens.filesystem import total_bytes
+
+    (tmp_path / "a.csv").write_text("x" * 1000)
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "sub" / "b.csv").write_text("y" * 24)
+    assert total_bytes(spark, str(tmp_path)) == 1024
+
+
+def test_command_line_end_to_end(spark, tmp_path):
+    import subprocess
+    import sys
+
+    tables = randomdata.write_tables(spark, str(tmp_path / "tables"), seed=6)
+    inputs = str(tmp_path / "in")
+    for name, (file_name, _schema) in INPUT_FILES.items():
+        write_named_csv(read_table(spark, tables, name), inputs, file_name, **EXACT)
+    out = str(tmp_path / "out")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": root + os.pathsep + os.environ.get("PYTHONPATH", "")}
+    done = subprocess.run(
+        [sys.executable, "-m", "basketlens.plans.batch", "--input-path", inputs, "--output-path", out,
+         "--as-of", "2025-01-01T00:00:00", "--log-level", "WARNING"],
+        env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "customer_360_view_analysis.csv" in done.stdout
+    assert os.path.isfile(os.path.join(out, "product_performance_20250101_000000.csv"))
+    assert os.path.isdir(os.path.join(out, "sales_summary_partitioned"))
