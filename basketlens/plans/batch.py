@@ -227,6 +227,11 @@ def main(argv=None) -> None:
     parser.add_argument("--output-path", required=True, help="folder for the outputs")
     parser.add_argument("--as-of", default=None, help="reporting instant, ISO format, UTC (default now)")
     parser.add_argument("--generate-reports", action="store_true", help="also save the quality report")
+    parser.add_argument(
+        "--single-line-csv",
+        action="store_true",
+        help="inputs hold no quoted line breaks, so large files may be split across tasks",
+    )
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
     args = parser.parse_args(argv)
     logging.basicConfig(level=args.log_level)
@@ -237,7 +242,10 @@ def main(argv=None) -> None:
         spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
         log.info("input is %s bytes; using %s shuffle partitions", size, partitions)
     try:
-        result = run_batch(spark, args.input_path, args.output_path, args.as_of, args.generate_reports)
+        csv_options = {"multiLine": "false"} if args.single_line_csv else None
+        result = run_batch(
+            spark, args.input_path, args.output_path, args.as_of, args.generate_reports, csv_options=csv_options
+        )
         result.checks.show(truncate=False)
         result.manifest.show(truncate=False)
     finally:
