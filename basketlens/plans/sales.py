@@ -182,7 +182,8 @@ def revenue_reconciliation(orders: DataFrame, order_items: DataFrame, products:
         F.lit(None).cast("long").alias("product_cents"),
         F.lit(None).cast("long").alias("unknown_cents"),
     )
-    lines = weighted_completed_lines(orders, order_items)
+    # Same order-side collapse as the daily path, so the two share that stage.
+    lines = weighted_completed_lines(_with_sale_date(orders), order_items, ["customer_id", SALE_DATE])
     per_product = lines.groupBy("product_id").agg(F.sum(cents("line_total") * F.col(COPIES)).alias("_cents"))
     known_ids = products.select("product_id").distinct().withColumn("_known", F.lit(True))
     split = per_product.join(known_ids, "product_id", "left").select(
