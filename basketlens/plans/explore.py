@@ -114,52 +114,67 @@ def run_sql(spark: SparkSession, tables: dict[str, DataFrame], statement: str, a
 # --- jobs over a folder of stored tables ------------------------------------
 
 
-def customer_contacts_job(spark, folder: str) -> DataFrame:
+def customer_contacts_job(spark: SparkSession, folder: str) -> DataFrame:
     return customer_contacts(read_table(spark, folder, "customers"))
 
 
-def gold_tier_customers_job(spark, folder: str, column: str = "loyalty_tier", value: str = "Gold") -> DataFrame:
+def gold_tier_customers_job(
+    spark: SparkSession,
+    folder: str,
+    column: str = "loyalty_tier",
+    value: str = "Gold",
+) -> DataFrame:
     return filter_equals(read_table(spark, folder, "customers"), column, value)
 
 
-def completed_orders_job(spark, folder: str) -> DataFrame:
+def completed_orders_job(spark: SparkSession, folder: str) -> DataFrame:
     return completed_orders(read_table(spark, folder, "shop_orders"))
 
 
-def regex_search_job(spark, folder: str, column: str = "email", pattern: str = r"example\.net") -> DataFrame:
+def regex_search_job(
+    spark: SparkSession,
+    folder: str,
+    column: str = "email",
+    pattern: str = r"example\.net",
+) -> DataFrame:
     return regex_search(read_table(spark, folder, "customers"), column, pattern)
 
 
-def large_orders_sql_job(spark, folder: str) -> DataFrame:
+def large_orders_sql_job(spark: SparkSession, folder: str) -> DataFrame:
     t = load_retail_tables(spark, folder)
     return large_orders(t.customers, t.orders)
 
 
-def value_counts_job(spark, folder: str, table: str = "shop_orders", column: str = "status") -> DataFrame:
+def value_counts_job(spark: SparkSession, folder: str, table: str = "shop_orders", column: str = "status") -> DataFrame:
     return value_counts(read_table(spark, folder, table), column)
 
 
-def customers_by_state_job(spark, folder: str) -> DataFrame:
+def customers_by_state_job(spark: SparkSession, folder: str) -> DataFrame:
     return customers_by_state(read_table(spark, folder, "customers"))
 
 
-def avg_order_value_by_customer_job(spark, folder: str) -> DataFrame:
+def avg_order_value_by_customer_job(spark: SparkSession, folder: str) -> DataFrame:
     return avg_order_value_by_customer(read_table(spark, folder, "shop_orders"))
 
 
-def table_shape_job(spark, folder: str) -> DataFrame:
+def table_shape_job(spark: SparkSession, folder: str) -> DataFrame:
     return table_shape({name: read_table(spark, folder, name) for name in TABLE_NAMES})
 
 
-def sort_by_column_job(spark, folder: str, column: str = "total_spent", ascending: bool = True) -> DataFrame:
+def sort_by_column_job(
+    spark: SparkSession,
+    folder: str,
+    column: str = "total_spent",
+    ascending: bool = True,
+) -> DataFrame:
     return sort_by_column(read_table(spark, folder, "customers"), column, ascending)
 
 
-def preview_rows_job(spark, folder: str, n: int = 20) -> DataFrame:
+def preview_rows_job(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     return preview_rows(read_table(spark, folder, "order_items"), n)
 
 
-def ad_hoc_sql_job(spark, folder: str, statement: str = PAYMENT_MIX_STATEMENT) -> DataFrame:
+def ad_hoc_sql_job(spark: SparkSession, folder: str, statement: str = PAYMENT_MIX_STATEMENT) -> DataFrame:
     return run_sql(spark, load_retail_tables(spark, folder).as_dict(), statement)
 
 

@@ -8,7 +8,7 @@ failing check is reported, never raised.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import DEFAULT_AS_OF
@@ -149,58 +149,58 @@ def _rounded_profile(profile: DataFrame, digits: int = 6) -> DataFrame:
 # --- jobs over a folder of stored tables ------------------------------------
 
 
-def input_quality_suite_job(spark, folder: str) -> DataFrame:
+def input_quality_suite_job(spark: SparkSession, folder: str) -> DataFrame:
     return input_quality_suite(load_retail_tables(spark, folder).as_dict())
 
 
-def customer_360_quality_report_job(spark, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def customer_360_quality_report_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = load_retail_tables(spark, folder)
     return customer_360_quality_report(t.customers, t.orders, as_of)
 
 
-def dq_nulls_job(spark, folder: str) -> DataFrame:
+def dq_nulls_job(spark: SparkSession, folder: str) -> DataFrame:
     return Q.check_nulls(read_table(spark, folder, "customers"), None, NULL_THRESHOLD)
 
 
-def dq_duplicates_job(spark, folder: str) -> DataFrame:
+def dq_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     return Q.check_duplicates(read_table(spark, folder, "order_items"), ["order_id", "product_id"])
 
 
-def dq_duplicate_samples_job(spark, folder: str) -> DataFrame:
+def dq_duplicate_samples_job(spark: SparkSession, folder: str) -> DataFrame:
     return Q.duplicate_samples(read_table(spark, folder, "shop_orders"), ["order_id"])
 
 
-def dq_freshness_job(spark, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def dq_freshness_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return Q.check_freshness(read_table(spark, folder, "shop_orders"), "order_date", 30, as_of)
 
 
-def dq_value_ranges_job(spark, folder: str) -> DataFrame:
+def dq_value_ranges_job(spark: SparkSession, folder: str) -> DataFrame:
     return Q.check_value_ranges(read_table(spark, folder, "products"), PRODUCT_RANGES)
 
 
-def dq_referential_integrity_job(spark, folder: str) -> DataFrame:
+def dq_referential_integrity_job(spark: SparkSession, folder: str) -> DataFrame:
     t = load_retail_tables(spark, folder)
     return Q.check_referential_integrity(t.order_items, t.orders, "order_id")
 
 
-def orphan_rows_job(spark, folder: str) -> DataFrame:
+def orphan_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     t = load_retail_tables(spark, folder)
     return orphan_rows(t.order_items, t.products, "product_id")
 
 
-def dq_column_profile_job(spark, folder: str) -> DataFrame:
+def dq_column_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return _rounded_profile(Q.column_profile(read_table(spark, folder, "products")))
 
 
-def dq_column_profile_approx_job(spark, folder: str) -> DataFrame:
+def dq_column_profile_approx_job(spark: SparkSession, folder: str) -> DataFrame:
     return _rounded_profile(Q.column_profile(read_table(spark, folder, "products"), approximate=True))
 
 
-def duplicate_row_report_job(spark, folder: str) -> DataFrame:
+def duplicate_row_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return Q.repeated_rows(read_table(spark, folder, "order_items"))
 
 
-def dq_report_job(spark, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def dq_report_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return Q.quality_report(read_table(spark, folder, "order_items"), "order_items", as_of)
 
 

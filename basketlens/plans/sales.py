@@ -8,7 +8,7 @@ per year, whatever the volume of orders).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import calendar_parts, utc_date_of
@@ -202,50 +202,50 @@ def revenue_reconciliation(orders: DataFrame, order_items: DataFrame, products:
 # --- jobs over a folder of stored tables ------------------------------------
 
 
-def sales_summary_job(spark, folder: str) -> DataFrame:
+def sales_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     t = load_retail_tables(spark, folder)
     return sales_summary(t.orders, t.order_items)
 
 
-def monthly_category_sales_job(spark, folder: str) -> DataFrame:
+def monthly_category_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     t = load_retail_tables(spark, folder)
     return monthly_category_sales(t.orders, t.order_items, t.products)
 
 
-def completed_lines_job(spark, folder: str) -> DataFrame:
+def completed_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines of completed orders with the buyer and order time."""
     t = load_retail_tables(spark, folder)
     return completed_lines(t.orders, t.order_items, ["customer_id", "order_date"])
 
 
-def daily_sales_job(spark, folder: str) -> DataFrame:
+def daily_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     t = load_retail_tables(spark, folder)
     return daily_sales(t.orders, t.order_items)
 
 
-def recent_sales_job(spark, folder: str) -> DataFrame:
+def recent_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     return recent_sales(sales_summary_job(spark, folder))
 
 
-def top_orders_job(spark, folder: str) -> DataFrame:
+def top_orders_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_orders(load_retail_tables(spark, folder).orders)
 
 
-def order_totals_job(spark, folder: str) -> DataFrame:
+def order_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     t = load_retail_tables(spark, folder)
     return order_totals(t.orders, t.order_items)
 
 
-def line_values_job(spark, folder: str) -> DataFrame:
+def line_values_job(spark: SparkSession, folder: str) -> DataFrame:
     t = load_retail_tables(spark, folder)
     return line_values(t.orders, t.order_items)
 
 
-def order_calendar_parts_job(spark, folder: str) -> DataFrame:
+def order_calendar_parts_job(spark: SparkSession, folder: str) -> DataFrame:
     return order_calendar_parts(load_retail_tables(spark, folder).orders)
 
 
-def revenue_reconciliation_job(spark, folder: str) -> DataFrame:
+def revenue_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
     t = load_retail_tables(spark, folder)
     return revenue_reconciliation(t.orders, t.order_items, t.products)
 
