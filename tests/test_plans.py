@@ -106,3 +106,13 @@ def test_views_keep_every_dimension_row(spark, odd_dir):
     assert C.customer_360(t.customers, t.orders, "2025-01-01").count() == t.customers.count()
     assert C.customer_behavior(t.customers, t.orders, t.order_items, t.products).count() == t.customers.count()
     assert P.product_performance(t.products, t.orders, t.order_items).count() == t.products.count()
+
+
+def test_order_copies_are_counted_before_the_shuffle(spark, tables):
+    from basketlens.operators.joins import weighted_completed_lines
+
+    lines = weighted_completed_lines(tables.orders, tables.order_items, ["customer_id"])
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    partial = plan.index("partial_count(1)")
+    assert "keys=[order_id" in plan[max(0, partial - 400):partial]
+    assert "SortMergeJoin" in plan and "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
