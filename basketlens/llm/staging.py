@@ -1,0 +1,37 @@
+"""Intermediate tables, written where every executor can read them again."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a session that runs in one process on one machine may leave it unset;
+    it then gets a temporary folder.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder.rstrip("/")
+    master = spark.conf.get("spark.master", "")
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = tempfile.mkdtemp(prefix="basketlens-")
+    spark.conf.set("spark.checkpoint.dir", folder)
+    return folder
+
+
+def staged(table: DataFrame) -> DataFrame:
+    """Write `table` as Parquet into the shared folder and read it back.
+
+    The plan that follows starts from files, so a lost executor costs a reread
+    and not the work before. The files stay until the shared folder is cleaned.
+    """
+    spark = table.sparkSession
+    path = f"{shared_folder(spark)}/basketlens-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
