@@ -119,11 +119,9 @@ def _with_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), _long_lists(sets)], ["id", "shingles"])
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of `docs` whose id is listed; the list is only broadcast if it is short."""
-    if ids.count() <= BROADCAST_ROWS:
-        ids = F.broadcast(ids)
-    return docs.join(ids, "id", "left_semi")
+def _sendable(ids: DataFrame) -> DataFrame:
+    """The same numbers, marked to be sent to all executors if they are few enough."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
 def _star_links(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -239,7 +237,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     members = staged(keys.join(shared.select("key", "leader"), "key"))
     ids = members.select("id").distinct()
     sets = staged(
-        _only(texts, ids).mapInArrow(_with_sets, "id long, shingles array<long>")
+        texts.join(_sendable(ids), "id", "left_semi").mapInArrow(_with_sets, "id long, shingles array<long>")
     )
     star = staged(_star_links(members, sets))
     across = _cross_links(members, connected_components(star), sets)
@@ -257,6 +255,24 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     )
 
 
+def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Keep the first document of each near-duplicate group, all columns as they were.
+
+    Of rows that repeat a document number, one stays. Rows without a number stay.
+    """
+    groups = near_duplicate_groups(docs, id_column, text_column).withColumnRenamed(id_column, "id")
+    numbers = staged(
+        groups.where("id is not null")
+        .groupBy("id")
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+        .where("not kept or rows > 1")
+    )
+    left_out, repeated = numbers.select("id"), numbers.where("kept").select("id")
+    number = F.col(id_column).cast("long")
+    again = docs.join(_sendable(repeated), number == repeated["id"], "left_semi").dropDuplicates([id_column])
+    return docs.join(_sendable(left_out), number == left_out["id"], "left_anti").union(again)
+
+
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document of the stored table."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
