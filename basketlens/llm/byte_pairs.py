@@ -144,7 +144,7 @@ class _Block:
         return rows, packed({str(k): pa.array(planes[:, k].copy()) for k in range(4)}), lists
 
 
-def _numbered(buckets: int):
+def _numbered(buckets: int, text_column: str):
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def finished(block: _Block) -> pa.RecordBatch:
             rows, order, lists = block.lists(buckets)
@@ -153,8 +153,8 @@ def _numbered(buckets: int):
             )
 
         block = _Block()
-        for batch in packed_text.slices(batches, "text"):
-            block.add(batch.column("row"), batch.column("text"))
+        for batch in packed_text.slices(batches, text_column):
+            block.add(batch.column("row"), packed_text.texts(batch, text_column))
             if block.size >= BLOCK_BYTES:
                 yield finished(block)
                 block = _Block()
@@ -246,9 +246,8 @@ def encode(
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    columns = [F.col(f"`{name}`") for name in keep or docs.columns]
-    given = docs.select(F.struct(*columns).alias("row"), F.col(text_column).alias("text"))
-    numbered = given.mapInArrow(_numbered(buckets), "rows binary, word_order binary, words array<binary>")
+    given = packed_text.carried(docs, text_column, keep)
+    numbered = given.mapInArrow(_numbered(buckets, text_column), "rows binary, word_order binary, words array<binary>")
     blocks = staged(numbered.withColumn("block", F.expr("uuid()")))
     ids = (
         blocks.select("block", F.posexplode("words").alias("bucket", "words"))

@@ -16,7 +16,7 @@ from basketlens.sources.tables import read_table
 #: A match is this many consecutive words of an item, or all words of a shorter item.
 WINDOW = 10
 #: Text of one suffix array, in bytes, unless a single document is longer.
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 2_000_000
 #: Benchmark text that executors hold at once, in bytes; more of it takes more passes.
 PART_BYTES = 32_000_000
 #: Bytes between words: all ASCII but letters and digits.
@@ -142,11 +142,13 @@ def longest_matches(found: np.ndarray) -> np.ndarray:
     return joined
 
 
-def _searched(items: Items) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _searched(
+    items: Items, text_column: str, columns: list[str]
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = packed_text.byte_table(SEPARATORS)
-        for batch in packed_text.slices(batches, "text", SHARD_BYTES):
-            data, bounds = packed_text.text_bytes(batch.column("text"))
+        for batch in packed_text.slices(batches, text_column, SHARD_BYTES):
+            data, bounds = packed_text.text_bytes(packed_text.texts(batch, text_column))
             words, rows = packed_text.words(data, bounds, table)
             found = longest_matches(occurrences(words, rows, items))
             names = pa.array([items.ids[i] for i in found[:, 0].tolist()], pa.string())
@@ -156,8 +158,12 @@ def _searched(items: Items) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.
             )
             ends = np.searchsorted(found[:, 2], np.arange(len(rows))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(np.diff(rows)), pa.ListArray.from_arrays(pa.array(ends), matches)],
-                [*batch.schema.names[:-1], "n_words", "found"],
+                [
+                    *(batch.column(name) for name in columns),
+                    pa.array(np.diff(rows)),
+                    pa.ListArray.from_arrays(pa.array(ends), matches),
+                ],
+                [*columns, "n_words", "found"],
             )
 
     return search
@@ -199,28 +205,24 @@ def benchmark_matches(
     them for every suffix of every item. Null or blank texts have no words and no
     match; so do null or blank items. Repeated items with one id count once.
     """
-    columns = [F.col(f"`{name}`") for name in keep or docs.columns]
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PART_BYTES
-    found = docs.select(
-        F.struct(*columns).alias("row"),
-        F.array().cast(f"array<{MATCH}>").alias("matches"),
-        F.col(text_column).alias("text"),
-    )
+    found = packed_text.carried(docs, text_column, keep)
+    found = found.withColumn("matches", F.array().cast(f"array<{MATCH}>"))
     for part in range(parts):
         items = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).select(
             F.col("item_id").cast("string").alias("item_id"), "text"
         )
-        # The text goes along only if another pass needs it.
-        again = ["text"] if part + 1 < parts else []
-        given = found.select("row", "matches", *(F.col(name).alias("again") for name in again), "text")
-        schema = given.drop("text").schema
+        # A text beside the row goes along only if another pass needs it.
+        given = found.drop("n_words")
+        columns = [name for name in given.columns if name != "text" or part + 1 < parts]
+        schema = given.select(columns).schema
         schema = schema.add("n_words", "long").add("found", schema["matches"].dataType)
-        found = given.mapInArrow(_searched(_pack_items(items.toArrow())), schema).select(
-            "row",
-            F.concat("matches", "found").alias("matches"),
-            *(F.col("again").alias(name) for name in again),
-            "n_words",
+        search = _searched(_pack_items(items.toArrow()), text_column, columns)
+        found = (
+            given.mapInArrow(search, schema)
+            .withColumn("matches", F.concat("matches", "found"))
+            .drop("found")
         )
     return found.select("row", "n_words", _covered(F.col("matches")).alias("n_hit"), "matches")
 

@@ -222,14 +222,13 @@ def identify(
     that is unlike every language. Texts that are null or have no letter are
     `und` with score 0 and not accepted, as is every text if no language was learned.
     """
-    columns = [F.col(f"`{name}`") for name in keep or docs.columns]
-    given = docs.select(F.struct(*columns).alias("row"), F.col(text_column).alias("text"))
+    given = packed_text.carried(docs, text_column, keep)
     names = np.array([*models.languages, "und"], object)
 
     def name_languages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in packed_text.slices(batches, "text"):
+        for batch in packed_text.slices(batches, text_column):
             if models.languages:
-                means, length = cross_entropy(batch.column("text"), models)
+                means, length = cross_entropy(packed_text.texts(batch, text_column), models)
                 best = means.argmin(axis=1)
                 mean = means.min(axis=1)
                 ahead = np.exp(np.minimum(length, 100)[:, None] * (mean[:, None] - means))

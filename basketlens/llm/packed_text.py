@@ -12,17 +12,34 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Text handled at once, in bytes. A longer row makes a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
+
+
+def carried(docs: DataFrame, text_column: str, keep: list[str] | None) -> DataFrame:
+    """Columns to keep as the struct `row`, and `text` beside it unless the struct has it."""
+    names = keep or docs.columns
+    row = F.struct(*(F.col(f"`{name}`") for name in names)).alias("row")
+    text = [] if text_column in names else [F.col(f"`{text_column}`").alias("text")]
+    return docs.select(row, *text)
+
+
+def texts(batch: pa.RecordBatch, text_column: str = "text") -> pa.Array:
+    """The text column of a batch made by `carried`, or simply named `text`."""
+    if "text" in batch.schema.names:
+        return batch.column("text")
+    return batch.column("row").field(text_column)
 
 
 def slices(
-    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], text_column: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose texts hold at most `max_bytes`."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+        sizes = pc.fill_null(pc.binary_length(texts(batch, text_column)), 0)
         ends = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
         first = 0
         while first < len(ends):

@@ -168,12 +168,11 @@ def score(
 
     Every whole text is scored; a null text scores as an empty one.
     """
-    columns = [F.col(f"`{name}`") for name in keep or docs.columns]
-    given = docs.select(F.struct(*columns).alias("row"), F.col(text_column).alias("text"))
+    given = packed_text.carried(docs, text_column, keep)
 
     def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in packed_text.slices(batches, "text"):
-            values = model.scores(features(batch.column("text")))
+        for batch in packed_text.slices(batches, text_column):
+            values = model.scores(features(packed_text.texts(batch, text_column)))
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(values, pa.float64())], ["row", "score"])
 
     return given.mapInArrow(rate, given.select("row").schema.add("score", "double"))
