@@ -42,6 +42,16 @@ def as_of_micros(as_of: _dt.datetime) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
+def whole_days(micros: Column) -> Column:
+    """Microseconds as whole days, rounded down.
+
+    The part of a day goes first: a quotient near the next whole number would
+    otherwise round up to it.
+    """
+    day = F.lit(MICROS_PER_DAY)
+    return F.round((micros - F.pmod(micros, day)) / day).cast("long")
+
+
 def utc_date_of(df: DataFrame, name: str) -> Column:
     """UTC calendar date of a timestamp column (dates pass through).
 
@@ -53,7 +63,7 @@ def utc_date_of(df: DataFrame, name: str) -> Column:
         return col
     if isinstance(dtype, TimestampNTZType):
         return F.to_date(col)
-    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(whole_days(F.unix_micros(col)).cast("int"))
 
 
 def epoch_micros_of(df: DataFrame, name: str) -> Column:

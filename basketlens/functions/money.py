@@ -7,7 +7,9 @@ an integer number of cents, add integers (exact and order-independent), and
 convert back to a double only at the end.  Everything stays inside Spark's
 generated code: no Python runs per row.
 
-NaN is not a number of cents; it becomes NULL and is skipped like NULL.
+What cents cannot hold (NaN, infinities, very large amounts, fractions of a
+cent) is summed as a double beside them and added at the end.  That rest is
+exactly zero for whole-cent amounts.
 """
 
 from __future__ import annotations
@@ -24,6 +26,33 @@ def cents(col: Column | str) -> Column:
     return F.round(c * CENTS_PER_UNIT).try_cast("long")
 
 
+#: Amounts from here on are left to the rest, so that sums of cents cannot overflow.
+LARGEST_IN_CENTS = 1e10
+
+
+def _summed_cents(amount: Column) -> Column:
+    return F.when(F.abs(amount) < LARGEST_IN_CENTS, cents(amount))
+
+
+def cents_sum(amount: Column | str, weight: Column | None = None) -> Column:
+    """Exact sum of the whole cents of all amounts; NULL when none has any."""
+    c = F.col(amount) if isinstance(amount, str) else amount
+    return F.sum(weighted(_summed_cents(c), weight))
+
+
+def rest_sum(amount: Column | str, weight: Column | None = None) -> Column:
+    """Sum of what `cents_sum` leaves out of each amount; NULL when every amount is NULL."""
+    c = F.col(amount) if isinstance(amount, str) else amount
+    return F.sum(weighted(F.coalesce(c - from_cents(_summed_cents(c)), c), weight))
+
+
+def amount_of(cents_total: Column | str, rest_total: Column | str) -> Column:
+    """The amount that a sum of cents and a sum of rests make together."""
+    whole = F.col(cents_total) if isinstance(cents_total, str) else cents_total
+    rest = F.col(rest_total) if isinstance(rest_total, str) else rest_total
+    return F.coalesce(from_cents(whole), F.lit(0.0)) + rest
+
+
 def from_cents(cents_col: Column) -> Column:
     """A bigint number of cents as a double amount."""
     return cents_col / F.lit(CENTS_PER_UNIT)
@@ -36,13 +65,13 @@ def weighted(col: Column, weight: Column | None) -> Column:
 
 def money_sum(col: Column | str, weight: Column | None = None) -> Column:
     """Exact sum of a money column as double; NULL when every value is NULL."""
-    return from_cents(F.sum(weighted(cents(col), weight)))
+    return amount_of(cents_sum(col, weight), rest_sum(col, weight))
 
 
 def money_mean(col: Column | str, weight: Column | None = None) -> Column:
     """Exact sum divided by the count of non-NULL values; NULL when none."""
     c = F.col(col) if isinstance(col, str) else col
-    return money_sum(c, weight) / F.sum(F.when(cents(c).isNotNull(), weight if weight is not None else F.lit(1)))
+    return money_sum(c, weight) / F.sum(F.when(c.isNotNull(), weight if weight is not None else F.lit(1)))
 
 
 def int_mean(col: Column | str, weight: Column | None = None) -> Column:

@@ -26,21 +26,6 @@ VIEW_NAMES = {
 
 LARGE_ORDER_AMOUNT = 1000
 
-LARGE_ORDERS_QUERY = """
-SELECT c.first_name, c.last_name, o.order_date, o.total_amount
-FROM {customers} c
-JOIN {orders} o ON c.customer_id = o.customer_id
-WHERE o.total_amount > :min_amount
-ORDER BY o.total_amount DESC
-"""
-
-CUSTOMERS_BY_STATE_QUERY = """
-SELECT state, COUNT(*) AS customer_count
-FROM {customers}
-GROUP BY state
-ORDER BY customer_count DESC
-"""
-
 # Default statement of the ad-hoc SQL job: completed order volume per
 # payment method, over the view names users type.
 PAYMENT_MIX_STATEMENT = """
@@ -61,13 +46,15 @@ def customer_contacts(customers: DataFrame) -> DataFrame:
 
 def large_orders(customers: DataFrame, orders: DataFrame, min_amount: float = LARGE_ORDER_AMOUNT) -> DataFrame:
     """Buyer names, date and amount of orders above ``min_amount``, largest first."""
-    spark = customers.sparkSession
-    return spark.sql(LARGE_ORDERS_QUERY, args={"min_amount": min_amount}, customers=customers, orders=orders)
+    large = orders.where(F.col("total_amount") > min_amount).select("customer_id", "order_date", "total_amount")
+    names = customers.select("customer_id", "first_name", "last_name")
+    found = names.join(large, "customer_id").drop("customer_id")
+    return found.orderBy(F.desc("total_amount"))
 
 
 def customers_by_state(customers: DataFrame) -> DataFrame:
     """Customer rows per state (NULL is a group), largest first."""
-    return customers.sparkSession.sql(CUSTOMERS_BY_STATE_QUERY, customers=customers)
+    return customers.groupBy("state").agg(F.count("*").alias("customer_count")).orderBy(F.desc("customer_count"))
 
 
 def avg_order_value_by_customer(orders: DataFrame) -> DataFrame:

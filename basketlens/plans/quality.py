@@ -141,11 +141,6 @@ def customer_360_quality_report(customers: DataFrame, orders: DataFrame, as_of=D
     return Q.quality_report(customer_360(customers, orders, as_of), "customer_360_view", as_of)
 
 
-def _rounded_profile(profile: DataFrame, digits: int = 6) -> DataFrame:
-    """Round mean and standard deviation, whose last bits depend on task order."""
-    return profile.withColumns({"avg": F.round("avg", digits), "stddev": F.round("stddev", digits)})
-
-
 # --- jobs over a folder of stored tables ------------------------------------
 
 
@@ -189,11 +184,11 @@ def orphan_rows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_column_profile_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _rounded_profile(Q.column_profile(read_table(spark, folder, "products")))
+    return Q.column_profile(read_table(spark, folder, "products"))
 
 
 def dq_column_profile_approx_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _rounded_profile(Q.column_profile(read_table(spark, folder, "products"), approximate=True))
+    return Q.column_profile(read_table(spark, folder, "products"), approximate=True)
 
 
 def duplicate_row_report_job(spark: SparkSession, folder: str) -> DataFrame:

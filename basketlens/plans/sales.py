@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import calendar_parts, utc_date_of
-from basketlens.functions.money import cents, from_cents
+from basketlens.functions.money import amount_of, cents, cents_sum, money_sum, rest_sum
 from basketlens.operators.joins import COPIES, ORDER_SIDE_JOIN, completed_lines, weighted_completed_lines
-from basketlens.sources.tables import load_retail_tables
+from basketlens.sources.tables import load_retail_tables, read_table
 
 SALE_DATE = "sale_date"
 
@@ -27,16 +27,17 @@ def daily_sales_cents(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Per UTC sale date of completed lines: counts and exact cent totals.
 
     Columns: sale_date, total_orders (lines), unique_customers,
-    revenue_cents, revenue_n (lines with a line_total), total_units_sold.
+    revenue_cents, revenue_rest, revenue_n (lines with a line_total), total_units_sold.
     Lines of orders without a date form one NULL day.
     """
     lines = weighted_completed_lines(_with_sale_date(orders), order_items, ["customer_id", SALE_DATE])
     w = F.col(COPIES)
-    lt = cents("line_total")
+    lt = F.col("line_total")
     return lines.groupBy(SALE_DATE).agg(
         F.sum(w).alias("total_orders"),
         F.count_distinct("customer_id").alias("unique_customers"),
-        F.sum(lt * w).alias("revenue_cents"),
+        cents_sum(lt, w).alias("revenue_cents"),
+        rest_sum(lt, w).alias("revenue_rest"),
         F.sum(F.when(lt.isNotNull(), w)).alias("revenue_n"),
         F.sum(F.col("quantity").cast("long") * w).alias("total_units_sold"),
     )
@@ -44,7 +45,7 @@ def daily_sales_cents(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 
 def daily_columns(daily: DataFrame) -> list:
     parts = calendar_parts(F.col(SALE_DATE))
-    revenue = from_cents(F.col("revenue_cents"))
+    revenue = amount_of("revenue_cents", "revenue_rest")
     return [
         parts["order_year"].alias("order_year"),
         parts["order_month"].alias("order_month"),
@@ -76,7 +77,8 @@ def sales_summary(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """
     daily = daily_sales_cents(orders, order_items)
     last_seven = Window.orderBy(F.col(SALE_DATE).asc_nulls_first()).rowsBetween(-6, Window.currentRow)
-    rev7 = from_cents(F.sum("revenue_cents").over(last_seven)) / F.count("revenue_cents").over(last_seven)
+    revenue = amount_of(F.sum("revenue_cents").over(last_seven), F.sum("revenue_rest").over(last_seven))
+    rev7 = revenue / F.count("revenue_rest").over(last_seven)
     ord7 = F.sum("total_orders").over(last_seven) / F.count("total_orders").over(last_seven)
     return daily.select(
         *daily_columns(daily),
@@ -103,7 +105,7 @@ def monthly_category_sales(orders: DataFrame, order_items: DataFrame, products:
     return monthly.agg(
         F.sum(w).alias("order_lines"),
         F.count_distinct("customer_id").alias("buyers"),
-        from_cents(F.sum(cents("line_total") * w)).alias("revenue"),
+        money_sum("line_total", w).alias("revenue"),
         F.sum(F.col("quantity").cast("long") * w).alias("units"),
     )
 
@@ -170,6 +172,20 @@ def order_calendar_parts(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", "order_date", *[c.alias(n) for n, c in parts.items()])
 
 
+def current_order_status(order_updates: DataFrame) -> DataFrame:
+    """Each order's latest update: status, update_no and updated_at.
+
+    The largest update_no wins, whenever it arrived and whatever its clock
+    said; then the later updated_at, then the larger status, NULL lowest.
+    """
+    latest = F.max(F.struct("update_no", "updated_at", "status")).alias("latest")
+    return (
+        order_updates.groupBy("order_id")
+        .agg(latest)
+        .select("order_id", "latest.status", "latest.update_no", "latest.updated_at")
+    )
+
+
 def revenue_reconciliation(orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
     """One row checking that daily and per-product completed revenue agree.
 
@@ -178,24 +194,28 @@ def revenue_reconciliation(orders: DataFrame, order_items: DataFrame, products:
     product_ids missing from the catalogue).  All three are exact.
     """
     daily = daily_sales_cents(orders, order_items).select(
-        F.col("revenue_cents").alias("summary_cents"),
-        F.lit(None).cast("long").alias("product_cents"),
-        F.lit(None).cast("long").alias("unknown_cents"),
+        F.lit("summary").alias("part"), "revenue_cents", "revenue_rest"
     )
     # Same order-side collapse as the daily path, so the two share that stage.
     lines = weighted_completed_lines(_with_sale_date(orders), order_items, ["customer_id", SALE_DATE])
-    per_product = lines.groupBy("product_id").agg(F.sum(cents("line_total") * F.col(COPIES)).alias("_cents"))
+    w = F.col(COPIES)
+    per_product = lines.groupBy("product_id").agg(
+        cents_sum("line_total", w).alias("revenue_cents"), rest_sum("line_total", w).alias("revenue_rest")
+    )
     known_ids = products.select("product_id").distinct().withColumn("_known", F.lit(True))
     split = per_product.join(known_ids, "product_id", "left").select(
-        F.lit(None).cast("long").alias("summary_cents"),
-        F.when(F.col("_known"), F.col("_cents")).alias("product_cents"),
-        F.when(F.col("_known").isNull(), F.col("_cents")).alias("unknown_cents"),
+        F.when(F.col("_known"), "product").otherwise("unknown").alias("part"), "revenue_cents", "revenue_rest"
     )
-    both = daily.unionByName(split)
-    return both.agg(
-        F.coalesce(from_cents(F.sum("summary_cents")), F.lit(0.0)).alias("summary_revenue"),
-        F.coalesce(from_cents(F.sum("product_cents")), F.lit(0.0)).alias("product_revenue"),
-        F.coalesce(from_cents(F.sum("unknown_cents")), F.lit(0.0)).alias("unknown_product_revenue"),
+
+    def revenue_of(part: str):
+        own = F.col("part") == part
+        total = amount_of(F.sum(F.when(own, F.col("revenue_cents"))), F.sum(F.when(own, F.col("revenue_rest"))))
+        return F.coalesce(total, F.lit(0.0))
+
+    return daily.unionByName(split).agg(
+        revenue_of("summary").alias("summary_revenue"),
+        revenue_of("product").alias("product_revenue"),
+        revenue_of("unknown").alias("unknown_product_revenue"),
     )
 
 
@@ -245,6 +265,10 @@ def order_calendar_parts_job(spark: SparkSession, folder: str) -> DataFrame:
     return order_calendar_parts(load_retail_tables(spark, folder).orders)
 
 
+def current_order_status_job(spark: SparkSession, folder: str) -> DataFrame:
+    return current_order_status(read_table(spark, folder, "order_updates"))
+
+
 def revenue_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
     t = load_retail_tables(spark, folder)
     return revenue_reconciliation(t.orders, t.order_items, t.products)
@@ -368,3 +392,10 @@ SELECT coalesce(sum(c) / 100, 0.0) AS summary_revenue,
            AS unknown_product_revenue
 FROM lines
 """
+
+CURRENT_ORDER_STATUS_SQL = """
+SELECT order_id, status, update_no, updated_at FROM order_updates
+QUALIFY row_number() OVER (
+    PARTITION BY order_id ORDER BY update_no DESC, updated_at DESC NULLS LAST, status DESC NULLS LAST
+) = 1
+"""

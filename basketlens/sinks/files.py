@@ -20,7 +20,7 @@ import datetime as _dt
 import posixpath
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import resolve_as_of
@@ -28,6 +28,13 @@ from basketlens import filesystem as fsys
 
 CSV_DEFAULTS = {"timeZone": "UTC"}
 JSON_DEFAULTS = {"timeZone": "UTC"}
+QUALITY_REPORT_SCHEMA = """
+    dataframe_name string, report_time timestamp, total_rows bigint, total_columns int, checks array<string>,
+    schema_json string, column_profiles array<struct<column_name:string, data_type:string, distinct_count:bigint,
+    null_count:bigint, min:double, max:double, avg:double, stddev:double>>
+"""
+#: A named file holds all rows, also where the session limits rows per file.
+ONE_FILE = {"maxRecordsPerFile": "0"}
 
 
 def _write_single(
@@ -45,7 +52,7 @@ def _write_single(
     if order_by:
         one = one.sortWithinPartitions(*order_by)
     with fsys.staging_folder(spark, output_path) as staging:
-        one.write.format(fmt).options(**(options or {})).save(staging)
+        one.write.format(fmt).options(**(options or {}), **ONE_FILE).save(staging)
         parts = fsys.part_files(spark, staging)
         if len(parts) != 1:
             raise OSError(f"expected one data file in {staging}, found {len(parts)}")
@@ -113,16 +120,6 @@ def write_timestamped(
     return write_named_parquet(df, output_path, name)
 
 
-def _partition_values(relative_dir: str, partition_cols: Sequence[str]) -> dict[str, str]:
-    values = {}
-    for segment in relative_dir.split("/"):
-        if "=" in segment:
-            key, value = segment.split("=", 1)
-            if key in partition_cols:
-                values[key] = value
-    return values
-
-
 def write_partitioned_csv(
     df: DataFrame,
     output_path: str,
@@ -137,30 +134,21 @@ def write_partitioned_csv(
     Rows are hash-partitioned on the partition columns first, so each
     directory's rows are written by one task into one file; partition values
     only appear in the path.  Directories absent from the input are left as
-    they were; present ones get their named file replaced.  Should a
-    directory still receive several files (for instance with
-    ``maxRecordsPerFile``), all are kept, numbered ``_1``, ``_2``, ...
-    Returns ``output_path``.
+    they were; present ones get their named file replaced, whatever limit of
+    rows per file the session sets.  Returns ``output_path``.
     """
     spark = df.sparkSession
     cols = list(partition_cols)
     opts = {**CSV_DEFAULTS, "header": str(header).lower(), "sep": delimiter, **options}
     fsys.mkdirs(spark, output_path)
     with fsys.staging_folder(spark, output_path) as staging:
-        df.repartition(*cols).write.partitionBy(*cols).options(**opts).csv(staging)
+        df.repartition(*cols).write.partitionBy(*cols).options(**opts, **ONE_FILE).csv(staging)
         base = fsys.hpath(spark, staging).toUri().getPath().rstrip("/")
-        by_dir: dict[str, list[str]] = {}
-        for part in fsys.part_files(spark, staging):
-            rel_dir = posixpath.dirname(fsys.hpath(spark, part).toUri().getPath())[len(base) :].strip("/")
-            by_dir.setdefault(rel_dir, []).append(part)
         moves = []
-        for rel_dir, parts in sorted(by_dir.items()):
-            values = _partition_values(rel_dir, cols)
-            suffix = "_".join(f"{k}_{values.get(k, '')}" for k in cols)
-            stem = f"{file_prefix}_{suffix}"
-            for i, part in enumerate(parts):
-                name = f"{stem}.csv" if len(parts) == 1 else f"{stem}_{i + 1}.csv"
-                moves.append((part, fsys.join(output_path, rel_dir, name)))
+        for part in fsys.part_files(spark, staging):
+            folder = posixpath.dirname(fsys.hpath(spark, part).toUri().getPath())[len(base) :].strip("/")
+            name = "_".join([file_prefix, *folder.replace("=", "_").split("/")])
+            moves.append((part, fsys.join(output_path, folder, f"{name}.csv")))
         fsys.rename_all(spark, moves)
     return output_path
 
@@ -218,3 +206,8 @@ def write_quality_report(report: DataFrame, output_path: str, folder: str = "qua
     path = fsys.join(output_path, folder)
     report.write.mode("overwrite").options(**JSON_DEFAULTS).json(path)
     return path
+
+
+def read_quality_report(spark: SparkSession, path: str) -> DataFrame:
+    """A saved quality report with the types it was written with."""
+    return spark.read.schema(QUALITY_REPORT_SCHEMA).options(**JSON_DEFAULTS).json(path)

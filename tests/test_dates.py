@@ -58,3 +58,8 @@ def test_resolve_as_of_forms():
     assert resolve_as_of(dt.datetime(2025, 1, 1, 2, tzinfo=plus_two)) == dt.datetime(2025, 1, 1, tzinfo=utc)
     now = resolve_as_of(None)
     assert now.tzinfo is not None and now.microsecond == 0
+
+
+def test_last_microsecond_of_the_calendar_stays_in_its_year(spark):
+    rows = spark.sql("SELECT timestamp'9999-12-31 23:59:59.999999 UTC' AS t")
+    assert rows.select(F.year(utc_date_of(rows, "t"))).first()[0] == 9999

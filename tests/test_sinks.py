@@ -158,3 +158,16 @@ def test_named_file_never_replaces_a_folder(spark, customers, scratch_dir):
         W.write_named_csv(customers, scratch_dir, "c.csv")
     assert os.path.isdir(os.path.join(scratch_dir, "c.csv", "part"))
     assert _names(scratch_dir) == ["c.csv"]
+
+
+def test_named_files_ignore_the_session_limit_of_rows_per_file(spark, scratch_dir):
+    rows = spark.range(9).selectExpr("id", "id % 1 AS part")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "4")
+    try:
+        for _ in range(2):
+            W.write_partitioned_csv(rows, scratch_dir, ["part"], "rows")
+        path = W.write_named_csv(rows, scratch_dir + "/single", "rows.csv")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert spark.read.option("header", "true").csv(scratch_dir + "/part=0").count() == 9
+    assert spark.read.option("header", "true").csv(path).count() == 9
