@@ -118,38 +118,41 @@ class _Block:
         self.hashes.append(hashes)
         self.size += len(data)
 
-    def lists(self, buckets: int) -> tuple[bytes, bytes, list[bytes]]:
-        """Packed: the rows, the word numbers in text order, and the words by bucket of their hash."""
-        hashes = np.concatenate(self.hashes)
-        known = np.sort(np.fromiter(self.words, np.uint64, len(self.words)))
-        numbers = np.searchsorted(known, hashes)
+    def lists(self, buckets: int) -> tuple[bytes, bytes, bytes, list[bytes]]:
+        """Packed: the rows, the word numbers in text order, each listed word's number, and the words.
+
+        Words are listed by bucket of their hash and then in their own order,
+        in which neighbours begin alike and compress well.
+        """
+        known = np.fromiter(self.words, np.uint64, len(self.words))
+        known.sort()
+        numbers = np.concatenate([np.searchsorted(known, part).astype(np.uint32) for part in self.hashes])
+        self.hashes.clear()
         # Frequent words get small numbers, whose upper bytes compress well.
         order = np.argsort(-np.bincount(numbers, minlength=len(known)), kind="stable")
         rank = np.empty(len(known), np.uint32)
         rank[order] = np.arange(len(known))
         planes = rank[numbers].view(np.uint8).reshape(-1, 4)
+        text_order = packed({str(k): pa.array(planes[:, k].copy()) for k in range(4)})
         bucket = known % np.uint64(buckets)
-        lists = []
+        lists, listed = [], [rank[:0]]
         for number in range(buckets):
             own = np.flatnonzero(bucket == number)
-            lists.append(
-                packed(
-                    {
-                        "number": pa.array(rank[own]),
-                        "word": pa.array([self.words[value] for value in known[own].tolist()], pa.binary()),
-                    }
-                )
-            )
+            words = [self.words[value] for value in known[own].tolist()]
+            by_word = sorted(range(len(own)), key=words.__getitem__)
+            listed.append(rank[own[by_word]])
+            lists.append(packed({"word": pa.array([words[i] for i in by_word], pa.binary())}))
         rows = packed({"row": pa.concat_arrays(self.rows), "count": pa.array(np.concatenate(self.counts))})
-        return rows, packed({str(k): pa.array(planes[:, k].copy()) for k in range(4)}), lists
+        return rows, text_order, packed({"number": pa.array(np.concatenate(listed))}), lists
 
 
 def _numbered(buckets: int, text_column: str):
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def finished(block: _Block) -> pa.RecordBatch:
-            rows, order, lists = block.lists(buckets)
+            rows, order, listed, lists = block.lists(buckets)
+            words = pa.array([lists], pa.list_(pa.binary()))
             return pa.RecordBatch.from_pydict(
-                {"rows": [rows], "word_order": [order], "words": pa.array([lists], pa.list_(pa.binary()))}
+                {"rows": [rows], "word_order": [order], "listed": [listed], "words": words}
             )
 
         block = _Block()
@@ -194,20 +197,22 @@ def _encoded(ranks: dict[bytes, int]):
                     if (found := known.get(word)) is None:
                         found = known[word] = encode_word(word, ranks)
                     ids.append(found)
-                lists.append(packed({"number": words.column("number"), "ids": pa.array(ids, pa.list_(pa.int32()))}))
+                lists.append(packed({"ids": pa.array(ids, pa.list_(pa.int32()))}))
                 if len(known) > REMEMBERED:
                     known.clear()
-            yield pa.RecordBatch.from_arrays([batch.column("block"), pa.array(lists)], ["block", "ids"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("block"), batch.column("bucket"), pa.array(lists)], ["block", "bucket", "ids"]
+            )
 
     return encode
 
 
 def _reassembled(blocks: pa.Table, lists: pa.Table) -> pa.Table:
     """Put the ids of all pre-tokens back in text order, one list for each row."""
-    found = [unpacked(data) for data in lists["ids"].to_pylist()]
-    ids = pa.concat_arrays([part.column("ids") for part in found])
+    found = lists.sort_by("bucket")["ids"].to_pylist()
+    ids = pa.concat_arrays([unpacked(data).column("ids") for data in found])
     place = np.empty(len(ids), np.int64)
-    place[np.concatenate([part.column("number").to_numpy() for part in found])] = np.arange(len(ids))
+    place[unpacked(blocks["listed"][0].as_py()).column("number").to_numpy()] = np.arange(len(ids))
     offsets, values = ids.offsets.to_numpy(), ids.values.to_numpy()
     planes = unpacked(blocks["word_order"][0].as_py())
     numbers = np.column_stack([planes.column(k).to_numpy() for k in range(4)]).view(np.uint32).ravel()
@@ -247,16 +252,16 @@ def encode(
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     given = packed_text.carried(docs, text_column, keep)
-    numbered = given.mapInArrow(_numbered(buckets, text_column), "rows binary, word_order binary, words array<binary>")
+    numbered = given.mapInArrow(_numbered(buckets, text_column), "rows binary, word_order binary, listed binary, words array<binary>")
     blocks = staged(numbered.withColumn("block", F.expr("uuid()")))
     ids = (
         blocks.select("block", F.posexplode("words").alias("bucket", "words"))
         .repartition(buckets, "bucket")
-        .mapInArrow(_encoded(ranks), "block string, ids binary")
+        .mapInArrow(_encoded(ranks), "block string, bucket int, ids binary")
     )
     schema = given.select("row", F.array().cast("array<int>").alias("token_ids")).schema
     return (
-        blocks.select("block", "rows", "word_order")
+        blocks.select("block", "rows", "word_order", "listed")
         .groupBy("block")
         .cogroup(ids.groupBy("block"))
         .applyInArrow(_reassembled, schema)

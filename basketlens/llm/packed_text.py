@@ -6,6 +6,7 @@ array operations and not a Python object.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -34,6 +35,16 @@ def texts(batch: pa.RecordBatch, text_column: str = "text") -> pa.Array:
     return batch.column("row").field(text_column)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers outlive their tasks; what they keep is missing in the next stage.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], text_column: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -47,6 +58,7 @@ def slices(
             last = max(first + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
             yield batch.slice(first, last - first)
             first = last
+        release_memory()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -140,7 +140,7 @@ def train(docs: DataFrame, labels: DataFrame, text_column: str = "text", id_colu
     share, count = judged.agg(F.avg((F.col("quality") == 1).cast("double")), F.count("*")).first()
     share = 0.5 if share is None else share
     # Too high a prior hides the bad texts; too low a one only makes good texts a little less sure.
-    prior = min(max(share - np.sqrt(share * (1 - share) / max(count, 1)), 0.01), 0.99)
+    prior = min(max(share - np.sqrt(share * (1 - share) / max(count, 4)), 0.01), 0.99)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
 
     def chosen(ids: DataFrame, trusted: bool) -> DataFrame:
