@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import heapq
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -18,9 +19,11 @@ from basketlens.llm.staging import staged
 from basketlens.sources.tables import read_table
 
 #: Text whose words share one list, in bytes.
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 12_000_000
 #: Distinct words whose ids a task remembers at once.
 REMEMBERED = 2_000_000
+#: Words of more bytes than this are joined with a heap.
+LONG_WORD = 200
 LETTER, NUMBER, SPACE, OTHER = range(4)
 
 
@@ -167,10 +170,44 @@ def _numbered(buckets: int, text_column: str):
     return number
 
 
+def _encode_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same joins with the candidates in a heap, in order of rank and then place."""
+    ends = list(range(1, len(word) + 1))
+    before = list(range(-1, len(word) - 1))
+    candidates: list[tuple[int, int, int]] = []
+
+    def offer(start: int) -> None:
+        if start >= 0 and (middle := ends[start]) < len(word):
+            rank = ranks.get(word[start : ends[middle]])
+            if rank is not None:
+                heapq.heappush(candidates, (rank, start, ends[middle]))
+
+    for start in range(len(word) - 1):
+        offer(start)
+    while candidates:
+        _, start, end = heapq.heappop(candidates)
+        middle = ends[start]
+        # Parts that were joined meanwhile no longer make up this candidate.
+        if middle < 0 or middle >= end or ends[middle] != end:
+            continue
+        ends[start], ends[middle] = end, -1
+        if end < len(word):
+            before[end] = start
+        offer(before[start])
+        offer(start)
+    ids, start = [], 0
+    while start < len(word):
+        ids.append(ranks[word[start : ends[start]]])
+        start = ends[start]
+    return ids
+
+
 def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one word: join the neighbours of lowest rank until none is left."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) > LONG_WORD:
+        return _encode_long_word(word, ranks)
     parts = [word[i : i + 1] for i in range(len(word))]
     none = len(ranks) + 1
     joined = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
