@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm import packed_text
-from basketlens.llm.staging import staged
+from basketlens.llm.staging import staged_in_buckets
 from basketlens.sources.tables import read_table
 
 #: Text whose words share one list, in bytes.
@@ -290,7 +290,7 @@ def encode(
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     given = packed_text.carried(docs, text_column, keep)
     numbered = given.mapInArrow(_numbered(buckets, text_column), "rows binary, word_order binary, listed binary, words array<binary>")
-    blocks = staged(numbered.withColumn("block", F.expr("uuid()")))
+    blocks = staged_in_buckets(numbered.withColumn("block", F.expr("uuid()")), "block", buckets)
     ids = (
         blocks.select("block", F.posexplode("words").alias("bucket", "words"))
         .repartition(buckets, "bucket")

@@ -35,3 +35,18 @@ def staged(table: DataFrame) -> DataFrame:
     path = f"{shared_folder(spark)}/basketlens-{uuid.uuid4().hex}"
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def staged_in_buckets(table: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Like `staged`, with the rows in files by the hash of `column`.
+
+    A grouping by that column into as many shuffle partitions needs no shuffle of
+    these rows. The catalogue only names the table while it is opened.
+    """
+    spark = table.sparkSession
+    name = f"basketlens_{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{name.replace('_', '-')}"
+    table.write.bucketBy(buckets, column).option("path", path).saveAsTable(name, format="parquet")
+    opened = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return opened
