@@ -39,10 +39,10 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.dates import resolve_as_of
 from basketlens.operators.quality import quality_report
-from basketlens.plans.customers import customer_360, customer_behavior
-from basketlens.plans.products import product_performance
+from basketlens.plans.customers import customer_360, customer_behavior, top_customers
+from basketlens.plans.products import product_performance, top_products
 from basketlens.plans.quality import input_quality_suite
-from basketlens.plans.sales import sales_summary
+from basketlens.plans.sales import recent_sales, sales_summary
 from basketlens.schemas import CUSTOMERS_SCHEMA, ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA
 from basketlens import filesystem as fsys
 from basketlens.sinks.files import (
@@ -73,6 +73,7 @@ QUALITY_REPORT_FOLDER = "quality_reports"
 QUALITY_REPORT_NAME = "customer_360_view"
 
 MANIFEST_SCHEMA = "output string, path string, row_count bigint"
+TOP_ROWS_SCHEMA = "list_name string, position int, item string, value double"
 
 # Target bytes per shuffle partition when the command line sizes shuffles.
 SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
@@ -80,10 +81,15 @@ SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
 
 @dataclass
 class BatchResult:
-    """What a run produced: the output manifest and the input check rows."""
+    """What a run produced: the output manifest, the input check rows and the closing lists.
+
+    ``top_rows`` holds the top customers, top products and latest sales days,
+    each list in its order, if they were asked for.
+    """
 
     manifest: DataFrame
     checks: DataFrame
+    top_rows: DataFrame | None = None
 
 
 def read_inputs(spark: SparkSession, input_path: str, options=None) -> dict[str, DataFrame]:
@@ -116,11 +122,13 @@ def stage_inputs(spark: SparkSession, tables: dict[str, DataFrame], folder: str)
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
-def _write_counted(df: DataFrame, write) -> int:
-    """Persist, write, count from the persisted rows, release."""
+def _write_counted(df: DataFrame, write, then=None) -> int:
+    """Persist, write, count from the persisted rows and hand them to ``then``, release."""
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write(kept)
+        if then:
+            then(kept)
         return kept.count()
     finally:
         kept.unpersist()
@@ -133,15 +141,29 @@ def run_batch(
     as_of: _dt.datetime | str | None = None,
     generate_reports: bool = False,
     csv_options=None,
+    list_top_rows: bool = False,
 ) -> BatchResult:
-    """Run the whole batch job; returns the manifest (output, path, row_count)."""
+    """Run the whole batch job; returns the manifest (output, path, row_count).
+
+    ``list_top_rows`` also returns the five best customers and products and the
+    ten latest sales days, taken from the tables while they are written.
+    """
     when = resolve_as_of(as_of)
     fsys.mkdirs(spark, output_path)
     with fsys.staging_folder(spark, _work_parent(spark, output_path)) as work:
         tables = stage_inputs(spark, read_inputs(spark, input_path, csv_options), work)
         checks_df = _run_checks(spark, tables)
-        manifest = _build_and_write(spark, tables, output_path, when, generate_reports)
-    return BatchResult(spark.createDataFrame(manifest, MANIFEST_SCHEMA), checks_df)
+        lists = {} if list_top_rows else None
+        manifest = _build_and_write(spark, tables, output_path, when, generate_reports, lists)
+    top_rows = None
+    if lists is not None:
+        rows = [
+            (name, position, item, value)
+            for name in ("customers", "products", "sales")
+            for position, (item, value) in enumerate(lists[name], 1)
+        ]
+        top_rows = spark.createDataFrame(rows, TOP_ROWS_SCHEMA)
+    return BatchResult(spark.createDataFrame(manifest, MANIFEST_SCHEMA), checks_df, top_rows)
 
 
 def _run_checks(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -161,17 +183,30 @@ def _run_checks(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame(check_rows, checks.schema)
 
 
-def _build_and_write(spark, tables, output_path, when, generate_reports) -> list:
-    """Build and write the four tables (and the report) as concurrent jobs."""
+def _build_and_write(spark, tables, output_path, when, generate_reports, lists: dict | None) -> list:
+    """Build and write the four tables (and the report) as concurrent jobs.
+
+    ``lists``, if given, receives the closing lists as (item, value) rows.
+    """
     customers, products = tables["customers"], tables["products"]
     orders, items = tables["shop_orders"], tables["order_items"]
     perf_name = snapshot_name(PRODUCT_PERFORMANCE_BASE, "csv", when)
 
+    def listing(name: str, top, item, value: str):
+        """Keep a table's few top rows, in their order."""
+
+        def keep(table: DataFrame) -> None:
+            if lists is not None:
+                lists[name] = [tuple(row) for row in top(table).select(item, value).collect()]
+
+        return keep
+
     def customer_view() -> list:
         kept = customer_360(customers, orders, when).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_named_csv(kept, output_path, CUSTOMER_360_FILE)
             rows = [("customer_360", CUSTOMER_360_FILE, kept.count())]
+            listing("customers", top_customers, "customer_id", "lifetime_value")(kept)
             if generate_reports:
                 report = quality_report(kept, QUALITY_REPORT_NAME, when)
                 write_quality_report(report, output_path, QUALITY_REPORT_FOLDER)
@@ -184,16 +219,19 @@ def _build_and_write(spark, tables, output_path, when, generate_reports) -> list
         n = _write_counted(
             product_performance(products, orders, items),
             lambda d: write_named_csv(d, output_path, perf_name),
+            listing("products", top_products, "product_id", "revenue"),
         )
         return [("product_performance", perf_name, n)]
 
     def summary() -> list:
         daily = sales_summary(orders, items).withColumns({"year": F.col("order_year"), "month": F.col("order_month")})
+        day = F.make_date("order_year", "order_month", "order_day").cast("string")
         n = _write_counted(
             daily,
             lambda d: write_partitioned_csv(
                 d, fsys.join(output_path, SALES_SUMMARY_FOLDER), ["year", "month"], SALES_SUMMARY_PREFIX
             ),
+            listing("sales", recent_sales, day, "total_revenue"),
         )
         return [("sales_summary", SALES_SUMMARY_FOLDER, n)]
 
@@ -227,6 +265,7 @@ def main(argv=None) -> None:
     parser.add_argument("--output-path", required=True, help="folder for the outputs")
     parser.add_argument("--as-of", default=None, help="reporting instant, ISO format, UTC (default now)")
     parser.add_argument("--generate-reports", action="store_true", help="also save the quality report")
+    parser.add_argument("--list-top-rows", action="store_true", help="also show top customers, products and latest days")
     parser.add_argument(
         "--single-line-csv",
         action="store_true",
@@ -244,10 +283,18 @@ def main(argv=None) -> None:
     try:
         csv_options = {"multiLine": "false"} if args.single_line_csv else None
         result = run_batch(
-            spark, args.input_path, args.output_path, args.as_of, args.generate_reports, csv_options=csv_options
+            spark,
+            args.input_path,
+            args.output_path,
+            args.as_of,
+            args.generate_reports,
+            csv_options=csv_options,
+            list_top_rows=args.list_top_rows,
         )
         result.checks.show(truncate=False)
         result.manifest.show(truncate=False)
+        if result.top_rows is not None:
+            result.top_rows.show(truncate=False)
     finally:
         spark.stop()
 

@@ -6,7 +6,8 @@ import os
 
 import randomdata
 from basketlens.plans.batch import INPUT_FILES, run_batch
-from basketlens.plans.customers import customer_360
+from basketlens.plans.customers import customer_360, top_customers
+from basketlens.plans.sales import recent_sales, sales_summary
 from basketlens.schemas import CUSTOMERS_SCHEMA
 from basketlens.sinks.files import write_named_csv
 from basketlens.sources.tables import load_retail_tables, read_table
@@ -21,7 +22,7 @@ def test_batch_layout_counts_and_rerun(spark, tmp_path):
         write_named_csv(read_table(spark, tables, name), inputs, file_name, **EXACT)
     out = str(tmp_path / "out")
     for _ in range(2):
-        result = run_batch(spark, inputs, out, "2025-01-01T00:00:00", generate_reports=True)
+        result = run_batch(spark, inputs, out, "2025-01-01T00:00:00", generate_reports=True, list_top_rows=True)
         manifest = {r.output: (r.path, r.row_count) for r in result.manifest.collect()}
     t = load_retail_tables(spark, tables)
     assert manifest["customer_360"] == ("customer_360_view_analysis.csv", t.customers.count())
@@ -47,6 +48,12 @@ def test_batch_layout_counts_and_rerun(spark, tmp_path):
         header="true", multiLine="true"
     ).csv(os.path.join(out, "customer_360_view_analysis.csv"))
     assert written.count() == t.customers.count()
+    listed = [(r.item, r.value) for r in result.top_rows.where("list_name = 'customers'").orderBy("position").collect()]
+    best = top_customers(customer_360(t.customers, t.orders, "2025-01-01")).collect()
+    assert listed == [(r.customer_id, r.lifetime_value) for r in best]
+    sales = result.top_rows.where("list_name = 'sales'").orderBy("position").collect()
+    latest = recent_sales(sales_summary(t.orders, t.order_items)).collect()
+    assert [r.value for r in sales] == [r.total_revenue for r in latest]
     assert written.columns[:10] == [f.name for f in CUSTOMERS_SCHEMA.fields]
 
 
