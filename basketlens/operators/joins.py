@@ -92,12 +92,15 @@ def weighted_completed_lines(
     """
     order_side = collapse_copies(completed_orders(orders), ["order_id", *order_columns], "order_copies")
     lines = order_items.join(order_side.hint(ORDER_SIDE_JOIN), "order_id", "inner")
-    weight = F.col("order_copies")
-    if products is not None:
-        product_side = collapse_copies(products, ["product_id", *product_columns], "product_copies")
-        lines = lines.join(product_side, "product_id", "inner")
-        weight = weight * F.col("product_copies")
-    return lines.withColumn(COPIES, weight).drop("order_copies", "product_copies")
+    lines = lines.withColumnRenamed("order_copies", COPIES)
+    return lines if products is None else match_products(lines, products, product_columns)
+
+
+def match_products(lines: DataFrame, products: DataFrame, product_columns: Sequence[str] = ()) -> DataFrame:
+    """Weighted lines of known products with ``product_columns``; repeated products raise the weight."""
+    product_side = collapse_copies(products, ["product_id", *product_columns], "product_copies")
+    matched = lines.join(product_side, "product_id", "inner")
+    return matched.withColumn(COPIES, F.col(COPIES) * F.col("product_copies")).drop("product_copies")
 
 
 def enrich_dimension(dimension: DataFrame, metrics: DataFrame, key: str, strategy: str | None = None) -> DataFrame:

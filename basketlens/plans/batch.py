@@ -18,10 +18,11 @@ Steps:
 The CSV inputs are parsed once and staged as Parquet in a fresh folder
 (under ``spark.checkpoint.dir`` when the session names one, else inside the
 output folder), so checks and tables read only the columns they need, and
-a lost executor recomputes from the staged files, never from the CSV.  The
-staging folder is removed at the end.  Each output table is persisted
-while it is written and counted, then released, so the plan behind it runs
-once.  A rerun into the same folder replaces the outputs.  Run from the
+a lost executor recomputes from the staged files, never from the CSV.  Order
+lines meet their orders once; the three sales tables start from that staged
+join.  The staging folder is removed at the end.  Rows are counted while a
+table is written; a table is persisted only if its top rows or its quality
+report are wanted as well.  A rerun into the same folder replaces the outputs.  Run from the
 command line with ``python -m basketlens.plans.batch``.
 """
 
@@ -34,15 +35,16 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import resolve_as_of
+from basketlens.operators.joins import COPIES, weighted_completed_lines
 from basketlens.operators.quality import quality_report
-from basketlens.plans.customers import customer_360, customer_behavior, top_customers
-from basketlens.plans.products import product_performance, top_products
+from basketlens.plans.customers import behavior_of_lines, customer_360, top_customers
+from basketlens.plans.products import performance_of_lines, top_products
 from basketlens.plans.quality import input_quality_suite
-from basketlens.plans.sales import recent_sales, sales_summary
+from basketlens.plans.sales import SALE_DATE, daily_cents_of_lines, recent_sales, summary_of_days, with_sale_date
 from basketlens.schemas import CUSTOMERS_SCHEMA, ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA
 from basketlens import filesystem as fsys
 from basketlens.sinks.files import (
@@ -100,38 +102,49 @@ def read_inputs(spark: SparkSession, input_path: str, options=None) -> dict[str,
     }
 
 
-def _work_parent(spark: SparkSession, output_path: str) -> str:
+def work_parent(spark: SparkSession, output_path: str) -> str:
+    """Where intermediate tables go: the shared checkpoint folder, else the output folder."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     return shared or output_path
 
 
-def _concurrently(tasks: list) -> list:
+def concurrently(tasks: list) -> list:
     """Run independent Spark actions as concurrent jobs; results in task order."""
     with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
         futures = [pool.submit(task) for task in tasks]
         return [f.result() for f in futures]
 
 
-def stage_inputs(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each parsed input once as Parquet under ``folder`` and read it back.
-
-    The four files are parsed by concurrent jobs.
+def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each table once as Parquet under ``folder``, by concurrent jobs, and read it back.
     """
     paths = {name: fsys.join(folder, f"{name}.parquet") for name in tables}
-    _concurrently([lambda df=df, p=paths[name]: df.write.parquet(p) for name, df in tables.items()])
+    concurrently([lambda df=df, p=paths[name]: df.write.parquet(p) for name, df in tables.items()])
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
+def stage_completed_lines(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Write the completed order lines once, with what the sales tables need, and read them back."""
+    from_orders = ["customer_id", "payment_method", SALE_DATE]
+    from_lines = ["product_id", "quantity", "unit_price", "line_total", "discount_percent"]
+    lines = weighted_completed_lines(with_sale_date(tables["shop_orders"]), tables["order_items"], from_orders)
+    path = fsys.join(folder, "completed_lines.parquet")
+    lines.select(*from_orders, *from_lines, COPIES).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _write_counted(df: DataFrame, write, then=None) -> int:
-    """Persist, write, count from the persisted rows and hand them to ``then``, release."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Write a table and count its rows on the way; ``then``, if given, reads the same rows."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK) if then else df
     try:
-        write(kept)
+        written = Observation()
+        write(kept.observe(written, F.count(F.lit(1)).alias("rows")))
         if then:
             then(kept)
-        return kept.count()
+        return written.get["rows"]
     finally:
-        kept.unpersist()
+        if then:
+            kept.unpersist()
 
 
 def run_batch(
@@ -150,11 +163,13 @@ def run_batch(
     """
     when = resolve_as_of(as_of)
     fsys.mkdirs(spark, output_path)
-    with fsys.staging_folder(spark, _work_parent(spark, output_path)) as work:
-        tables = stage_inputs(spark, read_inputs(spark, input_path, csv_options), work)
-        checks_df = _run_checks(spark, tables)
+    with fsys.staging_folder(spark, work_parent(spark, output_path)) as work:
+        tables = stage_tables(spark, read_inputs(spark, input_path, csv_options), work)
+        checks_df, lines = concurrently(
+            [lambda: _run_checks(spark, tables), lambda: stage_completed_lines(spark, tables, work)]
+        )
         lists = {} if list_top_rows else None
-        manifest = _build_and_write(spark, tables, output_path, when, generate_reports, lists)
+        manifest = _build_and_write(tables, lines, output_path, when, generate_reports, lists)
     top_rows = None
     if lists is not None:
         rows = [
@@ -183,48 +198,52 @@ def _run_checks(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame(check_rows, checks.schema)
 
 
-def _build_and_write(spark, tables, output_path, when, generate_reports, lists: dict | None) -> list:
+def _build_and_write(tables, lines, output_path, when, generate_reports, lists: dict | None) -> list:
     """Build and write the four tables (and the report) as concurrent jobs.
 
     ``lists``, if given, receives the closing lists as (item, value) rows.
     """
-    customers, products = tables["customers"], tables["products"]
-    orders, items = tables["shop_orders"], tables["order_items"]
+    customers, products, orders = tables["customers"], tables["products"], tables["shop_orders"]
     perf_name = snapshot_name(PRODUCT_PERFORMANCE_BASE, "csv", when)
 
     def listing(name: str, top, item, value: str):
-        """Keep a table's few top rows, in their order."""
+        """What keeps a table's few top rows, in their order, if they are wanted."""
 
         def keep(table: DataFrame) -> None:
-            if lists is not None:
-                lists[name] = [tuple(row) for row in top(table).select(item, value).collect()]
+            lists[name] = [tuple(row) for row in top(table).select(item, value).collect()]
 
-        return keep
+        return None if lists is None else keep
 
     def customer_view() -> list:
-        kept = customer_360(customers, orders, when).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_named_csv(kept, output_path, CUSTOMER_360_FILE)
-            rows = [("customer_360", CUSTOMER_360_FILE, kept.count())]
-            listing("customers", top_customers, "customer_id", "lifetime_value")(kept)
+        keep_top = listing("customers", top_customers, "customer_id", "lifetime_value")
+
+        def report_and_list(view: DataFrame) -> None:
+            if keep_top:
+                keep_top(view)
             if generate_reports:
-                report = quality_report(kept, QUALITY_REPORT_NAME, when)
+                report = quality_report(view, QUALITY_REPORT_NAME, when)
                 write_quality_report(report, output_path, QUALITY_REPORT_FOLDER)
-                rows.append(("quality_report", QUALITY_REPORT_FOLDER, 1))
-            return rows
-        finally:
-            kept.unpersist()
+
+        n = _write_counted(
+            customer_360(customers, orders, when),
+            lambda d: write_named_csv(d, output_path, CUSTOMER_360_FILE),
+            report_and_list if keep_top or generate_reports else None,
+        )
+        report_row = [("quality_report", QUALITY_REPORT_FOLDER, 1)] if generate_reports else []
+        return [("customer_360", CUSTOMER_360_FILE, n), *report_row]
 
     def performance() -> list:
         n = _write_counted(
-            product_performance(products, orders, items),
+            performance_of_lines(products, lines),
             lambda d: write_named_csv(d, output_path, perf_name),
             listing("products", top_products, "product_id", "revenue"),
         )
         return [("product_performance", perf_name, n)]
 
     def summary() -> list:
-        daily = sales_summary(orders, items).withColumns({"year": F.col("order_year"), "month": F.col("order_month")})
+        daily = summary_of_days(daily_cents_of_lines(lines)).withColumns(
+            {"year": F.col("order_year"), "month": F.col("order_month")}
+        )
         day = F.make_date("order_year", "order_month", "order_day").cast("string")
         n = _write_counted(
             daily,
@@ -237,12 +256,12 @@ def _build_and_write(spark, tables, output_path, when, generate_reports, lists:
 
     def behavior() -> list:
         n = _write_counted(
-            customer_behavior(customers, orders, items, products),
+            behavior_of_lines(customers, lines, products),
             lambda d: write_named_parquet(d, output_path, CUSTOMER_BEHAVIOR_FILE),
         )
         return [("customer_behavior", CUSTOMER_BEHAVIOR_FILE, n)]
 
-    parts = _concurrently([customer_view, performance, summary, behavior])
+    parts = concurrently([customer_view, performance, summary, behavior])
     rows = [row for part in parts for row in part]
     order = ["customer_360", "product_performance", "sales_summary", "customer_behavior", "quality_report"]
     return sorted(rows, key=lambda r: order.index(r[0]))

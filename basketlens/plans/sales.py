@@ -19,7 +19,8 @@ from basketlens.sources.tables import load_retail_tables, read_table
 SALE_DATE = "sale_date"
 
 
-def _with_sale_date(orders: DataFrame) -> DataFrame:
+def with_sale_date(orders: DataFrame) -> DataFrame:
+    """Orders with the UTC day of the order time as ``sale_date``."""
     return orders.withColumn(SALE_DATE, utc_date_of(orders, "order_date"))
 
 
@@ -30,7 +31,13 @@ def daily_sales_cents(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     revenue_cents, revenue_rest, revenue_n (lines with a line_total), total_units_sold.
     Lines of orders without a date form one NULL day.
     """
-    lines = weighted_completed_lines(_with_sale_date(orders), order_items, ["customer_id", SALE_DATE])
+    return daily_cents_of_lines(
+        weighted_completed_lines(with_sale_date(orders), order_items, ["customer_id", SALE_DATE])
+    )
+
+
+def daily_cents_of_lines(lines: DataFrame) -> DataFrame:
+    """The daily counts and cent totals of weighted completed lines."""
     w = F.col(COPIES)
     lt = F.col("line_total")
     return lines.groupBy(SALE_DATE).agg(
@@ -75,7 +82,11 @@ def sales_summary(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     order (NULL day first); days without sales have no row, so a span can
     exceed a calendar week.
     """
-    daily = daily_sales_cents(orders, order_items)
+    return summary_of_days(daily_sales_cents(orders, order_items))
+
+
+def summary_of_days(daily: DataFrame) -> DataFrame:
+    """The daily summary from daily counts and cent totals."""
     last_seven = Window.orderBy(F.col(SALE_DATE).asc_nulls_first()).rowsBetween(-6, Window.currentRow)
     revenue = amount_of(F.sum("revenue_cents").over(last_seven), F.sum("revenue_rest").over(last_seven))
     rev7 = revenue / F.count("revenue_rest").over(last_seven)
@@ -197,7 +208,7 @@ def revenue_reconciliation(orders: DataFrame, order_items: DataFrame, products:
         F.lit("summary").alias("part"), "revenue_cents", "revenue_rest"
     )
     # Same order-side collapse as the daily path, so the two share that stage.
-    lines = weighted_completed_lines(_with_sale_date(orders), order_items, ["customer_id", SALE_DATE])
+    lines = weighted_completed_lines(with_sale_date(orders), order_items, ["customer_id", SALE_DATE])
     w = F.col(COPIES)
     per_product = lines.groupBy("product_id").agg(
         cents_sum("line_total", w).alias("revenue_cents"), rest_sum("line_total", w).alias("revenue_rest")

@@ -16,7 +16,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("customers", "products", "shop_orders", "order_items")
+TABLES = ("customers", "products", "shop_orders", "order_items", "order_updates")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
