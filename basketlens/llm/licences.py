@@ -3,94 +3,129 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.llm.licence_rules import RULES, common_rules
 from basketlens.sources.tables import read_table
 
-#: Sentences of each licence statement in their order. Earlier rules come first:
-#: sentences that one rule has matched are not matched again.
-RULES = {
-    "MIT-text": [
-        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
-        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
-        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.',
-    ],
-    "Apache-2.0-header": [
-        'Licensed under the Apache License, Version 2.0 (the "License");',
-        "you may not use this file except in compliance with the License.",
-        "You may obtain a copy of the License at",
-    ],
-    "GPL-3.0-header": [
-        "This program is free software:",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
-    "MIT-notice": ["Released under the MIT License."],
-    "Apache-2.0-notice": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0-notice": ["This work is licensed under the GNU General Public License, version 3."],
-    "CC-BY-NC-4.0-notice": ["Licensed under CC BY-NC 4.0."],
-    "All-rights-reserved": ["All rights reserved."],
-}
-#: Where sentences end: line breaks, and marks followed by white space.
-SENTENCE_END = r"[.!?;:]*\s*\n\s*|[.!?;:]+\s+"
-NOT_WORD = r"[^\p{L}\p{N}]+"
-
-
-def _normalised(sentence: str) -> str:
-    return re.sub(r"[\W_]+", " ", sentence).strip().lower()
-
-
-SENTENCES = sorted({_normalised(sentence) for rule in RULES.values() for sentence in rule})
-
-
-def _sentence_numbers(text: Column) -> Column:
-    """The number of each known sentence, 0 for others, as text with a space around each."""
-    known = F.create_map(*(F.lit(x) for pair in zip(SENTENCES, range(1, len(SENTENCES) + 1), strict=True) for x in pair))
-    sentences = F.filter(
-        F.transform(F.split(text, SENTENCE_END), lambda s: F.lower(F.trim(F.regexp_replace(s, NOT_WORD, " ")))),
-        lambda s: s != "",
-    )
-    return F.transform(sentences, lambda s: F.coalesce(F.try_element_at(known, s), F.lit(0)))
-
-
-def find_licences(docs: DataFrame, text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
+__all__ = ["RULES", "common_rules", "find_licences", "licences_job"]
+
+#: Stands where a sentence ends.
+END = "\x01"
+#: Sentences end at marks followed by white space and at lines without a word; `{other}` is
+#: any character of no word but a line break, `{inner}` one that is no END either.
+STEPS = [
+    (r"[.!?;:]+(?=\s|$)|\n{other}*(?=\n)", END),
+    (r"{inner}+", " "),
+    (rf"[ \n]*{END}[ \n{END}]*", END),
+    (r" ?\n ?", "\n"),
+]
+#: Sentences of so few characters are the numbers of list items.
+ITEM = 2
+
+
+def _sentences(text: str) -> list[str]:
+    """Sentences of a rule in the form in which texts are compared."""
+    for pattern, by in STEPS:
+        text = re.sub(pattern.replace("{other}", r"(?:[^\w\n]|_)").replace("{inner}", rf"(?:[^\w\n{END}]|_)"), by, text)
+    return [s for s in (part.strip() for part in text.lower().replace("\n", " ").split(END)) if len(s) > ITEM]
+
+
+def _any_of(phrases: Iterable[tuple[str, ...]]) -> str:
+    """A pattern for phrases that may run over several lines; common beginnings are tried once."""
+    followers: dict[str, set[tuple[str, ...]]] = {}
+    for first, *rest in phrases:
+        followers.setdefault(first, set()).add(tuple(rest))
+    options = []
+    for word, rests in sorted(followers.items()):
+        longer = rests - {()}
+        tail = rf"[ \n]{_any_of(longer)}" if longer else ""
+        options.append(word + (f"(?:{tail})?" if tail and () in rests else tail))
+    return options[0] if len(options) == 1 else f"(?:{'|'.join(options)})"
+
+
+def _split(text: Column, edges: list[str]) -> Column:
+    """Sentences of a text. Single line breaks join, except around a sentence in `edges`."""
+    for pattern, by in STEPS:
+        pattern = pattern.replace("{other}", r"[^\p{L}\p{N}\n]").replace("{inner}", r"[^\p{L}\p{N}\n" + END + "]")
+        text = F.regexp_replace(text, F.lit(pattern), F.lit(by))
+    text = F.lower(text)
+    if edges:
+        known = _any_of(tuple(edge.split()) for edge in edges)
+        text = F.regexp_replace(text, F.lit(rf"(?<![^\n{END}])({known})(?![^\n{END}])"), F.lit(f"{END}$1{END}"))
+    parts = F.split(F.replace(text, F.lit("\n"), F.lit(" ")), END)
+    return F.filter(F.transform(parts, lambda s: F.trim(s)), lambda s: s != "")
+
+
+def find_licences(
+    docs: DataFrame,
+    text_column: str = "text",
+    keep: list[str] | None = None,
+    rules: Iterable[tuple[str, list[str]]] | None = None,
+) -> DataFrame:
     """Name the licence statements of every whole text.
 
+    `rules` holds the name and the sentences of each statement, by default those
+    of `common_rules`; several rules may share a name. Earlier rules come first:
+    sentences that one rule has matched are not matched again.
+
     Returns `row` (a struct of the columns in `keep`, by default all),
-    `n_sentences`, `n_licence_sentences` and `licences`, the rules found, in the
+    `n_sentences`, `n_licence_sentences` and `licences`, the names found, in the
     order of the rules, each once. A rule matches where its sentences follow each
-    other without another sentence between them; case, punctuation and spacing do
-    not matter. Null and blank texts have no sentences and no licence.
+    other without another sentence between them; case, punctuation, spacing, line
+    breaks, comment marks and the numbers of list items do not matter. A statement
+    begins and ends with a sentence or a line. Null and blank texts have no
+    sentences and no licence.
     """
     columns = [F.col(f"`{name}`") for name in keep or docs.columns]
-    numbered = docs.select(
-        F.struct(*columns).alias("row"),
-        _sentence_numbers(F.coalesce(F.col(text_column), F.lit(""))).alias("numbers"),
+    listed = [(name, _sentences("\n\n".join(given))) for name, given in (common_rules() if rules is None else rules)]
+    listed = [(name, sentences) for name, sentences in listed if sentences]
+    # Wordings that each are a whole rule of one name share a number, and so become one rule.
+    uses = Counter(s for _, sentences in listed for s in sentences)
+    numbers: dict[str, int] = {}
+    alone: dict[str, int] = {}
+    for name, sentences in listed:
+        for s in sentences:
+            if s not in numbers:
+                new = len(numbers) + 1
+                numbers[s] = alone.setdefault(name, new) if len(sentences) == uses[s] == 1 else new
+    edges = sorted({s for _, sentences in listed for s in (sentences[0], sentences[-1])})
+    parts = docs.select(
+        F.struct(*columns).alias("row"), _split(F.coalesce(F.col(text_column), F.lit("")), edges).alias("sentences")
     )
-    rules = F.array(
-        *(
-            F.struct(
-                F.lit(name).alias("name"),
-                F.lit("".join(f" {1 + SENTENCES.index(_normalised(s))} " for s in rule)).alias("numbers"),
-            )
-            for name, rule in RULES.items()
-        )
+    # Words hold letters and digits only, so they need no quoting. The set is
+    # asked first: looking up a map compares its keys one by one.
+    number = "0"
+    if numbers:
+        known = ", ".join(f"'{s}'" for s in numbers)
+        table = f"map_from_arrays(array({known}), array({', '.join(map(str, numbers.values()))}))"
+        number = f"CASE WHEN s IN ({known}) THEN element_at({table}, s) WHEN length(s) <= {ITEM} THEN -1 ELSE 0 END"
+    numbered = parts.select("row", F.expr(f"transform(sentences, s -> {number})").alias("numbers"))
+    sequences = dict.fromkeys((name, "".join(f" {numbers[s]} " for s in sentences)) for name, sentences in listed)
+    table = F.arrays_zip(
+        F.split(F.lit("\n".join(name for name, _ in sequences)), "\n").alias("name"),
+        F.split(F.lit("\n".join(numbers for _, numbers in sequences)), "\n").alias("numbers"),
     )
-    sequence = F.concat(F.lit(" "), F.array_join(F.col("numbers").cast("array<string>"), "  "), F.lit(" "))
+    told = F.filter("numbers", lambda n: n >= 0)
+    sequence = F.concat(F.lit(" "), F.array_join(told.cast("array<string>"), "  "), F.lit(" "))
+    # Most rules have no sentence in a text; they are left out before sentences are taken away.
     found = F.aggregate(
-        rules,
-        F.struct(sequence.alias("left"), F.array().cast("array<string>").alias("names")),
+        F.filter(table, lambda rule: F.contains(F.col("sequence"), rule["numbers"])),
+        F.struct(F.col("sequence").alias("left"), F.array().cast("array<string>").alias("names")),
         lambda so_far, rule: F.struct(
-            F.replace(so_far.left, rule.numbers, F.lit(" - ")).alias("left"),
-            F.when(F.contains(so_far.left, rule.numbers), F.array_append(so_far.names, rule["name"]))
+            F.replace(so_far.left, rule["numbers"], F.lit(" - ")).alias("left"),
+            F.when(F.contains(so_far.left, rule["numbers"]), F.array_append(so_far.names, rule["name"]))
             .otherwise(so_far.names)
             .alias("names"),
         ),
-        lambda total: total.names,
+        lambda total: F.array_distinct(total.names),
     )
-    recognised = F.size(F.filter("numbers", lambda number: number > 0))
-    return numbered.select(
+    recognised = F.size(F.filter("numbers", lambda n: n > 0))
+    return numbered.withColumn("sequence", sequence).select(
         "row",
         F.size("numbers").alias("n_sentences"),
         recognised.alias("n_licence_sentences"),

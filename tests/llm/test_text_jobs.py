@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import textwrap
+from pathlib import Path
+
+from basketlens.llm import licence_rules
 from basketlens.llm.licences import RULES, find_licences
 from basketlens.llm.quotations import reply_order
 from basketlens.llm.sharding import shard_evenly
@@ -44,6 +48,27 @@ def test_licences(spark):
     assert found == {1: [], 2: [], 3: ["MIT-text"], 4: ["MIT-notice", "All-rights-reserved"], 5: [], 6: []}
 
 
+def test_licences_over_several_lines(spark):
+    mit = textwrap.fill(" ".join(RULES["MIT-text"]), 75)
+    header = textwrap.indent(textwrap.fill(" ".join(RULES["GPL-3.0-header"]), 60), " * ")
+    texts = {
+        f"Copyright (c) 2020 A. Person\n{mit}": ["MIT-text"],
+        f"/*\n * Copyright 2020 A. Person\n{header}\n */\nint x;": ["GPL-3.0-header"],
+        "A title\nReleased under the MIT License\nand more words": ["MIT-notice"],
+        "We said that it is not released under the MIT License": [],
+        "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0-notice"],
+        "# SPDX-License-Identifier: MPL-2.0\nimport os": ["MPL-2.0-notice"],
+    }
+    for name in ("Apache-2.0", "GPL-2.0", "MPL-2.0"):
+        whole = (Path(licence_rules.__file__).parent / "licence_texts" / f"{name}.txt").read_text()
+        texts[whole] = [f"{name}-text"]
+    found = {row.row.text: row.licences for row in find_licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
+    for text, names in texts.items():
+        assert found[text][: len(names) or None] == names
+    own = find_licences(spark.createDataFrame([("Free for\nall. Released under the MIT License.",)], "text string"), rules=[("Own", ["Free for all."])])
+    assert own.first().licences == ["Own"]
+
+
 def test_replies_follow_what_they_quote(spark):
     rows = [
         (1, 0, "user", "Where is it?\nI looked."),
