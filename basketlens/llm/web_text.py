@@ -42,8 +42,10 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         #: Open elements: name, whether beside the main text, and their section.
         self.open: list[tuple[str, bool, int]] = []
-        self.sections = 0
+        #: The section around each section; the first one is the page.
+        self.parents = [0]
         self.articles = 0
+        self.has_article = False
         self.links = 0
         self.lines: list[tuple[str, float, int, bool]] = []
         self._start_line()
@@ -85,9 +87,10 @@ class _Lines(HTMLParser):
                 return
             self.end_line()
         if tag in SECTIONS and not self.articles:
-            self.sections += 1
-            section = self.sections
+            self.parents.append(section)
+            section = len(self.parents) - 1
         self.articles += tag in ("article", "main")
+        self.has_article |= self.articles > 0
         self.open.append((tag, beside or self._is_beside(tag, attrs), section))
 
     def _close(self) -> str:
@@ -116,13 +119,35 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
     return np.convolve(np.pad(ratios, reach, "edge"), weights / weights.sum(), "valid")
 
 
+def _container(parents: list[int], chosen: set[int], lines: list[int]) -> set[int]:
+    """The smallest section around all chosen ones that has more than one line, with all sections in it."""
+    held = [0] * len(parents)
+    for section in lines:
+        held[section] += 1
+    left = set(chosen)
+    # A section has a higher number than the one around it.
+    for section in range(len(parents) - 1, 0, -1):
+        if section in left:
+            if len(left) == 1 and held[section] > 1:
+                break
+            left.remove(section)
+            left.add(parents[section])
+        held[parents[section]] += held[section]
+    inside = left
+    for section in range(1, len(parents)):
+        if parents[section] in inside:
+            inside.add(section)
+    return inside
+
+
 def main_text(html: str | None) -> str:
     """The article of one page; empty if there is none.
 
     Each line's ratio is its characters outside links by its tags. Lines whose
     smoothed ratio exceeds the deviation of all ratios are a cluster of content.
-    The sections that hold one are the main text, all their lines in page order,
-    except for menus, headers, footers, notices, adverts, forms and comments.
+    The sections that hold one are the main text. Without an article or main
+    element, it is the smallest section around all of them. All its lines count, in
+    page order, except for menus, headers, footers, notices, adverts, forms and comments.
     """
     parser = _Lines()
     parser.feed(html or "")
@@ -135,6 +160,8 @@ def main_text(html: str | None) -> str:
     level = smoothed(ratios)
     content = level >= min(ratios.std(), level.max())
     chosen = {section for (_, ratio, section, _), dense in zip(lines, content, strict=True) if dense and ratio}
+    if chosen and not parser.has_article:
+        chosen = _container(parser.parents, chosen, [section for _, _, section, _ in lines])
     return " ".join(text for text, _, section, _ in lines if section in chosen)
 
 

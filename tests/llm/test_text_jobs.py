@@ -40,6 +40,14 @@ def test_page_text_leaves_the_frame_out():
     assert main_text("<p>plain &lt;text&gt;") == "plain <text>"
 
 
+def test_page_text_without_article_keeps_short_paragraphs():
+    texts = ["long " * 1000, *(f"{i} " + "short " * 13 for i in range(5))]
+    parts = "".join(f"<div><p>{text}</p></div>" for text in texts)
+    page = f"<body><div class='menu'><p>Home</p></div><div>{parts}</div><div id='footer'><p>Imprint</p></div></body>"
+    assert main_text(page) == " ".join(" ".join(texts).split())
+    assert main_text(f"<body><div><p>{texts[0]}</p></div><div><p>End</p></div></body>").endswith("long End")
+
+
 def test_licences(spark):
     whole = " ".join(RULES["MIT-text"])
     rows = [(1, None), (2, ""), (3, f"Intro.\n{whole.upper()}\nEnd."), (4, "released under the  MIT license.\nAll rights reserved."), (5, "A license.")]
