@@ -50,15 +50,16 @@ def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts.append(own)
             lines = [line for line in own.split("\n") if line.strip()]
             said.append(sorted({passage_hash(part) for part in [own, *lines] if part}))
-            # A whole passage tells more than its first line.
             quotes.append(
                 [
-                    {"level": level, "part": part, "hash": passage_hash(words)}
+                    {"level": level, "whole": whole, "hash": passage_hash(words)}
                     for level, passage in quoted
-                    for part, words in enumerate([passage, passage.split("\n")[0]])
+                    for whole, parts in ((True, [passage]), (False, passage.split("\n")))
+                    for words in parts
+                    if words.strip()
                 ]
             )
-        kind = pa.struct([("level", pa.int32()), ("part", pa.int32()), ("hash", pa.int64())])
+        kind = pa.struct([("level", pa.int32()), ("whole", pa.bool_()), ("hash", pa.int64())])
         yield pa.RecordBatch.from_arrays(
             [
                 *batch.columns[:-1],
@@ -86,9 +87,10 @@ def reply_order(
     messages from the deepest level up, then the message itself), `own_text`
     without quotes, and `chat`, the text under a line that names the role.
 
-    A passage comes from the first message of its thread that says it, whole or
-    as one line, and that stands before the quoting one. A passage without such a
-    message links to nothing. Messages without links stand by their number. Null
+    A passage, and each of its lines, comes from the first message of its thread
+    that says it, if that stands before the quoting one. Each quote level links to
+    the message that most whole passages come from, then most lines. A level
+    without such a message links to nothing. Messages without links stand by their number. Null
     texts count as empty. Repeated numbers in a thread are versions of one message
     and share its links; messages without thread or number have none. A thread may
     have any number of messages, so it stays a run of rows and is never one row.
@@ -104,7 +106,7 @@ def reply_order(
     schema = given.drop("text").schema.add("own_text", "string")
     hashes = given.select(
         F.array().cast("array<bigint>").alias("said"),
-        F.array().cast("array<struct<level:int,part:int,hash:bigint>>").alias("quotes"),
+        F.array().cast("array<struct<level:int,whole:boolean,hash:bigint>>").alias("quotes"),
     ).schema
     for field in hashes:
         schema = schema.add(field.name, field.dataType)
@@ -119,8 +121,10 @@ def reply_order(
         .select("thread", "number", "quote.*")
         .join(origins, ["thread", "hash"])
         .where("origin < number")
+        .groupBy("thread", "number", "level", "origin")
+        .agg(F.count_if("whole").alias("passages"), F.count("*").alias("parts"))
         .groupBy("thread", "number", "level")
-        .agg(F.min(F.struct("part", "origin")).alias("best"))
+        .agg(F.max(F.struct("passages", "parts", "origin")).alias("best"))
         .groupBy("thread", "number")
         .agg(F.sort_array(F.collect_list(F.struct("level", "best.origin")), asc=False).alias("links"))
     )

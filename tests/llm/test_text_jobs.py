@@ -95,3 +95,14 @@ def test_replies_follow_what_they_quote(spark):
         (1, 2, 0, "Nobody knows."),
         (2, 0, None, "Hello"),
     ]
+
+
+def test_quotes_with_a_changed_first_line(spark):
+    rows = [
+        (1, 0, "user", "Good morning all.\nThe key is lost.\nWho has it?"),
+        (1, 1, "user", "Hello."),
+        (1, 2, "user", "> [...]\n> The key is lost.\n> Who has it?\nI do."),
+        (1, 3, "user", "> Anna wrote:\n> Hello.\n> The key is lost.\n> Who has it?\nSo do I."),
+    ]
+    found = reply_order(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {row.number: row.reply_to for row in found} == {0: None, 1: None, 2: 0, 3: 0}
