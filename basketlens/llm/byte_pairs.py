@@ -10,9 +10,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from basketlens.llm import packed_text
 from basketlens.llm.staging import staged_in_buckets
@@ -20,6 +22,8 @@ from basketlens.sources.tables import read_table
 
 #: Text whose words share one list, in bytes.
 BLOCK_BYTES = 12_000_000
+#: Lists into which a block deals its distinct words, at most. It does not grow with the cluster.
+LISTS = 64
 #: Distinct words whose ids a task remembers at once.
 REMEMBERED = 2_000_000
 #: Words of more bytes than this are joined with a heap.
@@ -67,21 +71,14 @@ def split_points(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins[:-1])
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
-    """A random odd 64-bit value for each byte."""
-    return np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-def pre_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All bytes, where each pre-token begins and ends, its hash, and each text's bounds in them."""
+def pre_tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """A number for each pre-token, the distinct ones in that order, and each text's bounds in them."""
     data, bounds = packed_text.text_bytes(texts)
     codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     at_byte = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
     starts = at_byte[split_points(codes, np.searchsorted(at_byte, bounds))]
     ends = np.append(starts[1:], len(data))[: len(starts)]
-    hashes = packed_text.span_hashes(_byte_values()[data], starts, ends)
-    return data, starts, ends, hashes, np.searchsorted(starts, bounds)
+    return *packed_text.distinct_words(data, starts, ends), np.searchsorted(starts, bounds)
 
 
 def packed(columns: dict[str, pa.Array]) -> bytes:
@@ -103,23 +100,17 @@ class _Block:
     def __init__(self) -> None:
         self.rows: list[pa.Array] = []
         self.counts: list[np.ndarray] = []
-        self.hashes: list[np.ndarray] = []
-        self.words: dict[int, bytes] = {}
+        self.numbers: list[np.ndarray] = []
+        self.words: dict[bytes, int] = {}
         self.size = 0
 
     def add(self, rows: pa.Array, texts: pa.Array) -> None:
-        data, starts, ends, hashes, bounds = pre_tokens(texts)
-        distinct, first = np.unique(hashes, return_index=True)
-        whole = data.tobytes()
-        for value, start, end in zip(
-            distinct.tolist(), starts[first].tolist(), ends[first].tolist(), strict=True
-        ):
-            if value not in self.words:
-                self.words[value] = whole[start:end]
+        numbers, distinct, bounds = pre_tokens(texts)
+        known = [self.words.setdefault(word, len(self.words)) for word in distinct.to_pylist()]
         self.rows.append(rows)
         self.counts.append(np.diff(bounds))
-        self.hashes.append(hashes)
-        self.size += len(data)
+        self.numbers.append(np.array(known, np.uint32)[numbers])
+        self.size += pc.sum(pc.binary_length(texts)).as_py() or 0
 
     def lists(self, buckets: int) -> tuple[bytes, bytes, bytes, list[bytes]]:
         """Packed: the rows, the word numbers in text order, each listed word's number, and the words.
@@ -127,26 +118,21 @@ class _Block:
         Words are listed by bucket of their hash and then in their own order,
         in which neighbours begin alike and compress well.
         """
-        known = np.fromiter(self.words, np.uint64, len(self.words))
-        known.sort()
-        numbers = np.concatenate([np.searchsorted(known, part).astype(np.uint32) for part in self.hashes])
-        self.hashes.clear()
+        numbers = np.concatenate(self.numbers)
+        self.numbers.clear()
         # Frequent words get small numbers, whose upper bytes compress well.
-        order = np.argsort(-np.bincount(numbers, minlength=len(known)), kind="stable")
-        rank = np.empty(len(known), np.uint32)
-        rank[order] = np.arange(len(known))
+        order = np.argsort(-np.bincount(numbers, minlength=len(self.words)), kind="stable")
+        rank = np.empty(len(order), np.uint32)
+        rank[order] = np.arange(len(order))
         planes = rank[numbers].view(np.uint8).reshape(-1, 4)
         text_order = packed({str(k): pa.array(planes[:, k].copy()) for k in range(4)})
-        bucket = known % np.uint64(buckets)
-        lists, listed = [], [rank[:0]]
-        for number in range(buckets):
-            own = np.flatnonzero(bucket == number)
-            words = [self.words[value] for value in known[own].tolist()]
-            by_word = sorted(range(len(own)), key=words.__getitem__)
-            listed.append(rank[own[by_word]])
-            lists.append(packed({"word": pa.array([words[i] for i in by_word], pa.binary())}))
+        by_bucket: list[list[bytes]] = [[] for _ in range(buckets)]
+        for word in sorted(self.words):
+            by_bucket[xxh3_64_intdigest(word) % buckets].append(word)
+        listed = rank[[self.words[word] for words in by_bucket for word in words]]
         rows = packed({"row": pa.concat_arrays(self.rows), "count": pa.array(np.concatenate(self.counts))})
-        return rows, text_order, packed({"number": pa.array(np.concatenate(listed))}), lists
+        lists = [packed({"word": pa.array(words, pa.binary())}) for words in by_bucket]
+        return rows, text_order, packed({"number": pa.array(listed)}), lists
 
 
 def _numbered(buckets: int, text_column: str):
@@ -280,20 +266,23 @@ def encode(
 
     1. Blocks of documents are split into pre-tokens; each keeps the order of
        its word numbers and sends its distinct words to the buckets of their hashes.
-    2. A bucket meets the words of all blocks and encodes each distinct one once.
+    2. A bucket meets the words of all blocks and encodes each distinct one once. With more
+       shuffle partitions than LISTS, several tasks share a bucket, each for some of the blocks.
     3. The ids go back to the blocks, which lay them out in text order.
 
     Null and empty texts get no tokens. There are no special tokens: their
     strings are ordinary text.
     """
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(LISTS, partitions)
     given = packed_text.carried(docs, text_column, keep)
     numbered = given.mapInArrow(_numbered(buckets, text_column), "rows binary, word_order binary, listed binary, words array<binary>")
-    blocks = staged_in_buckets(numbered.withColumn("block", F.expr("uuid()")), "block", buckets)
+    blocks = staged_in_buckets(numbered.withColumn("block", F.expr("uuid()")), "block", partitions)
+    share = F.pmod(F.xxhash64("block"), F.lit(-(-partitions // buckets)))
     ids = (
         blocks.select("block", F.posexplode("words").alias("bucket", "words"))
-        .repartition(buckets, "bucket")
+        .repartition(partitions, "bucket", share)
         .mapInArrow(_encoded(ranks), "block string, bucket int, ids binary")
     )
     schema = given.select("row", F.array().cast("array<int>").alias("token_ids")).schema

@@ -39,17 +39,13 @@ def shingles(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     one; a row without words has none.
     """
     words, rows = packed_text.words(data, bounds, packed_text.byte_table(SPACE))
-    found = packed_text.span_hashes(
-        words,
-        np.arange(max(0, len(words) - SHINGLE_WORDS + 1)),
-        np.arange(SHINGLE_WORDS, len(words) + 1),
-    )
+    found = packed_text.window_hashes(words, SHINGLE_WORDS)
     sets = []
     for first, last in zip(rows[:-1].tolist(), rows[1:].tolist(), strict=True):
         if last - first >= SHINGLE_WORDS:
             sets.append(np.unique(found[first : last - SHINGLE_WORDS + 1]))
         elif last > first:
-            sets.append(packed_text.span_hashes(words, np.array([first]), np.array([last])))
+            sets.append(packed_text.window_hashes(words[first:last], last - first))
         else:
             sets.append(found[:0])
     return sets

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 #: Text handled at once, in bytes. A longer row makes a slice of its own.
 SLICE_BYTES = 1_000_000
@@ -83,42 +84,18 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int, base: int) -> np.ndarray:
-    """`base` to the powers 0 to `size` - 1, modulo 2 to the 64."""
-    steps = np.full(size, base, np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
-
-
-#: An odd number and its inverse modulo 2 to the 64.
-_BASE = 0x9E3779B97F4A7C13
-_INVERSE = pow(_BASE, -1, 1 << 64)
-
-
-def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of codes[start:end] for each span; equal spans hash alike.
-
-    `codes` holds a random 64-bit value for each symbol.
-    """
-    room = 1 << max(16, int(len(codes)).bit_length())
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * _powers(room, _BASE)[: len(codes)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _powers(room, _INVERSE)[starts])
-
-
 @lru_cache(maxsize=1)
-def _symbol_values() -> np.ndarray:
-    """A random 64-bit value for each byte; A-Z share those of a-z."""
-    values = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    return values
+def _lower_case() -> np.ndarray:
+    """Each byte value, with a-z for A-Z."""
+    table = np.arange(256, dtype=np.uint8)
+    table[ord("A") : ord("Z") + 1] += ord("a") - ord("A")
+    return table
 
 
-def words(
+def word_spans(
     data: np.ndarray, bounds: np.ndarray, table: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, ASCII letters in lower case, and each row's bounds in them."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word begins and ends, and each row's bounds in the words."""
     inside = table[data]
     before = np.empty_like(inside)
     before[:1] = False
@@ -130,4 +107,42 @@ def words(
     after[:-1] = inside[1:]
     after[bounds[1:][bounds[1:] > 0] - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
-    return span_hashes(_symbol_values()[data], starts, ends), np.searchsorted(starts, bounds)
+    return starts, ends, np.searchsorted(starts, bounds)
+
+
+def distinct_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """A number for each word, and the distinct words in the order of their numbers.
+
+    Words are told apart by all their bytes. They stand in text order without overlap.
+    """
+    sizes = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    if len(starts) and (starts[1:] != ends[:-1]).any():
+        change = np.zeros(len(data) + 1, np.int8)
+        change[starts] += 1
+        np.subtract.at(change, ends, 1)
+        data = data[np.cumsum(change[:-1], dtype=np.int8).view(bool)]
+    elif len(starts):
+        data = data[starts[0] : ends[-1]]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]
+    found = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    return found.indices.to_numpy(), found.dictionary
+
+
+def words(
+    data: np.ndarray, bounds: np.ndarray, table: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, ASCII letters in lower case, and each row's bounds in them."""
+    starts, ends, rows = word_spans(data, bounds, table)
+    numbers, distinct = distinct_words(_lower_case()[data], starts, ends)
+    hashes = np.fromiter(map(xxh3_64_intdigest, distinct.to_pylist()), np.uint64, len(distinct))
+    return hashes[numbers], rows
+
+
+def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each `length` consecutive 64-bit values, in which their order counts."""
+    count = max(0, len(values) - length + 1)
+    found = np.full(count, length, np.uint64)
+    for ahead in range(length):
+        found = mixed(found + values[ahead : ahead + count])
+    return found

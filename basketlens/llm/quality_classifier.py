@@ -49,7 +49,7 @@ def features(texts: pa.Array) -> np.ndarray:
     codes = (row[1:] * GROUPS + kinds[:-1]) * GROUPS + kinds[1:]
     pairs = np.bincount(codes[inner], minlength=len(texts) * GROUPS**2).reshape(len(texts), -1)
     words, rows = packed_text.words(data, bounds, packed_text.byte_table(SPACE))
-    two = packed_text.span_hashes(words, np.arange(max(0, len(words) - 1)), np.arange(2, len(words) + 1)[: max(0, len(words) - 1)])
+    two = packed_text.window_hashes(words, 2)
     count = np.diff(rows)
     distinct = [
         (len(np.unique(words[a:b])), len(np.unique(two[a : max(a, b - 1)])))
