@@ -13,6 +13,8 @@ from basketlens.sources.tables import read_table
 
 #: A line is repeated if it has this many characters and stands in this many documents.
 LEAST_CHARACTERS, LEAST_DOCUMENTS = 1, 10
+#: A line in so many documents of one batch is counted on even if it is known to be repeated.
+COUNTED_ON = 500
 #: Parts in which documents are added to the runs.
 BATCHES = 6
 #: Runs of one level that are merged to a run of the next.
@@ -39,16 +41,21 @@ class LineRuns:
     def add(self, hashes: DataFrame) -> None:
         """Count a batch, which has one row `key` for each line hash of each document.
 
-        Lines that a run already shows to be repeated need no more counting.
+        Lines that a run already shows to be repeated need no more counting. Only
+        the most frequent are counted on: whoever joins them has to know them.
         """
         counts = hashes.groupBy("key").agg(F.count("*").alias("documents"))
         for run in self._runs():
-            settled = run.where(F.col("documents") >= self.least_documents)
-            counts = counts.join(settled.hint("merge"), "key", "left_anti")
+            settled = run.where(F.col("documents") >= self.least_documents).select(F.col("key").alias("settled"))
+            known = (F.col("key") == F.col("settled")) & (F.col("documents") < COUNTED_ON)
+            counts = counts.join(settled.hint("merge"), known, "left_anti")
         self._put(0, counts)
 
     def repeated(self) -> DataFrame:
-        """(key, documents) of all lines in enough documents; `documents` is where counting stopped."""
+        """(key, documents) of all lines in enough documents.
+
+        `documents` misses fewer than COUNTED_ON documents of each batch.
+        """
         return reduce(_merged, self._runs()).where(F.col("documents") >= self.least_documents)
 
     def _runs(self) -> list[DataFrame]:
