@@ -64,28 +64,29 @@ _TERMS = {
     "MPL-2.0": ("1. Definitions", "Exhibit A - Source"),
     "CC0-1.0": ("Statement of Purpose", None),
 }
-#: How notices name each licence.
+#: How notices name each licence, without an article and "License" at the end.
 _NAMES = {
-    "MIT": ["the MIT License", "the MIT licence", "MIT", "an MIT license"],
-    "ISC": ["the ISC License", "ISC"],
-    "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License", "the Simplified BSD License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License", "the New BSD License", "the Modified BSD License"],
-    "BSD": ["the BSD License", "a BSD license", "a BSD-style license"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License", "Apache 2.0"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "the MPL 2.0", "MPL 2.0"],
-    "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal", "the CC0 1.0 Universal license"],
-    "Unlicense": ["the Unlicense"],
+    "MIT": ["MIT", "Expat"],
+    "ISC": ["ISC"],
+    "BSD": ["BSD", "BSD-style"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD", "FreeBSD"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD", "Revised BSD"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache Version 2.0", "Apache 2.0", "Apache 2", "ASL 2.0"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "MPL 2.0", "MPLv2"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0", "Eclipse Public License v2.0", "Eclipse Public License 2.0", "EPL 2.0", "EPLv2"],
+    "CC0-1.0": ["CC0 1.0 Universal", "CC0 1.0", "CC0", "Creative Commons Zero"],
+    "Unlicense": ["Unlicense"],
+    "GPL": ["GNU General Public License", "GNU GPL", "GPL"],
+    "LGPL": ["GNU Lesser General Public License", "GNU LGPL", "LGPL"],
+    "AGPL": ["GNU Affero General Public License", "GNU AGPL", "AGPL"],
 }
-for _id, _long, _short, _versions in (
-    ("GPL", "GNU General Public License", "GPL", ("2", "3")),
-    ("LGPL", "GNU Lesser General Public License", "LGPL", ("2.1", "3")),
-    ("AGPL", "GNU Affero General Public License", "AGPL", ("3",)),
-):
+for _family, _versions in (("GPL", ("2", "3")), ("LGPL", ("2.1", "3")), ("AGPL", ("3",))):
     for _version in _versions:
-        _NAMES[f"{_id}-{_version}" if "." in _version else f"{_id}-{_version}.0"] = [
-            f"the {name}{number}"
-            for name in (_long, _short, f"GNU {_short}")
-            for shown in {_version, _version if "." in _version else f"{_version}.0"}
+        _full = _version if "." in _version else f"{_version}.0"
+        _NAMES[f"{_family}-{_full}"] = [
+            f"{name}{number}"
+            for name in _NAMES[_family]
+            for shown in {_version, _full}
             for number in (f" version {shown}", f" v{shown}", f" {shown}", f"v{shown}")
         ]
 for _code, _words in (
@@ -99,21 +100,18 @@ for _code, _words in (
     for _version, _reach in (("4.0", "International"), ("3.0", "Unported")):
         _NAMES[f"CC-{_code}-{_version}"] = [
             f"CC {_code} {_version}",
-            f"CC-{_code} {_version} license",
-            *(
-                f"{article} Creative Commons {_words} {_version}{rest} License"
-                for article in ("a", "the")
-                for rest in ("", f" {_reach}")
-            ),
+            f"Creative Commons {_words} {_version} {_reach}",
+            f"Creative Commons {_words} {_version}",
+            f"Creative Commons {_words} License {_version}",
         ]
-_OPENINGS = [
-    *("Licensed under", "Released under", "Distributed under", "Published under", "Available under"),
-    *(
-        f"{what} is {how} under"
-        for what in ("This work", "This project", "This software", "This program", "This library", "This document", "This file", "This article")
-        for how in ("licensed", "released", "distributed")
-    ),
-]
+
+
+def common_notices() -> dict[str, list[str]]:
+    """How short notices name each licence, SPDX identifiers included."""
+    return {
+        name: [*forms, name, *((f"{name}-only", f"{name}-or-later") if "GPL-" in name else ())]
+        for name, forms in _NAMES.items()
+    }
 
 
 def common_rules() -> list[tuple[str, list[str]]]:
@@ -129,8 +127,4 @@ def common_rules() -> list[tuple[str, list[str]]]:
     rules += [("BSD-2-Clause-text", [*_BSD, _BSD_END]), ("BSD-text", _BSD)]
     rules += [("ISC-text", [_ISC.format(other)]) for other in ("", "/or")]
     rules += RULES.items()
-    for name, forms in _NAMES.items():
-        rules += [(f"{name}-notice", [f"{opening} {form}."]) for form in forms for opening in _OPENINGS]
-        tags = [f"{name}{end}" for end in (("", "-only", "-or-later") if "GPL" in name else ("",))]
-        rules += [(f"{name}-notice", ["SPDX-License-Identifier:", tag]) for tag in tags]
     return [*rules, ("All-rights-reserved", ["All rights reserved."])]

@@ -9,23 +9,34 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.licence_rules import RULES, common_rules
+from basketlens.llm.licence_rules import RULES, common_notices, common_rules
 from basketlens.sources.tables import read_table
 
-__all__ = ["RULES", "common_rules", "find_licences", "licences_job"]
+__all__ = ["RULES", "common_notices", "common_rules", "find_licences", "licences_job"]
 
 #: Stands where a sentence ends.
 END = "\x01"
 #: Sentences end at marks followed by white space and at lines without a word; `{other}` is
 #: any character of no word but a line break, `{inner}` one that is no END either.
 STEPS = [
-    (r"[.!?;:]+(?=\s|$)|\n{other}*(?=\n)", END),
+    (r"(?<![.!?;:])[.!?;:]++(?=\s|$)|\n{other}*+(?=\n)", END),
     (r"{inner}+", " "),
-    (rf"[ \n]*{END}[ \n{END}]*", END),
+    (rf"(?<![ \n])[ \n]*+{END}[ \n{END}]*+", END),
     (r" ?\n ?", "\n"),
 ]
 #: Sentences of so few characters are the numbers of list items.
 ITEM = 2
+#: A notice is a sentence in which one of these phrases comes before the names of licences, or a
+#: name under a heading; none of the words in DENIED may stand before the phrase.
+GRANTED = (
+    r"(?:(?:licen[sc]ed|released|distributed|redistributed|published|available|provided|offered|shared|usable|used?|copied)"
+    r"(?: \w+){0,3}? under|(?:governed|covered) by|(?:spdx license identifier|licen[sc]e) is)"
+)
+DENIED = r"\b(?:not|never|no|nor|neither|cannot|without|isn t|aren t|wasn t)\b"
+#: What may stand between such a phrase and a name, and between two names.
+FILLERS = r"(?: (?:either|both|of|the|a|an|terms|and|or|conditions|with|licen[sc]es?))*"
+#: What follows a name, so that the name of a licence is not part of another one.
+FOLLOWS = r"(?= (?:licen[sc]es?|only|or|and|at|see|which|with|as|that|for|in|terms|unless|on|you|by|if|it)\b|$)"
 
 
 def _sentences(text: str) -> list[str]:
@@ -48,7 +59,12 @@ def _any_of(phrases: Iterable[tuple[str, ...]]) -> str:
     return options[0] if len(options) == 1 else f"(?:{'|'.join(options)})"
 
 
-def _split(text: Column, edges: list[str]) -> Column:
+def _names_pattern(phrases: Iterable[str]) -> str:
+    """Names in their compared form, longer ones first."""
+    return rf"(?:{'|'.join(sorted(phrases, key=lambda phrase: (-len(phrase), phrase)))}){FOLLOWS}"
+
+
+def _split(text: Column, edges: list[str], phrases: Iterable[str]) -> Column:
     """Sentences of a text. Single line breaks join, except around a sentence in `edges`."""
     for pattern, by in STEPS:
         pattern = pattern.replace("{other}", r"[^\p{L}\p{N}\n]").replace("{inner}", r"[^\p{L}\p{N}\n" + END + "]")
@@ -57,6 +73,11 @@ def _split(text: Column, edges: list[str]) -> Column:
     if edges:
         known = _any_of(tuple(edge.split()) for edge in edges)
         text = F.regexp_replace(text, F.lit(rf"(?<![^\n{END}])({known})(?![^\n{END}])"), F.lit(f"{END}$1{END}"))
+    if phrases:
+        # A heading and the line of the name after it make one sentence.
+        named = rf"(?:the )?(?:{'|'.join(phrases)})(?: [^\n{END}]*+)?(?=[\n{END}]|$)"
+        heading = rf"(^|[\n{END}]) ?(spdx license identifier|licen[sc]e)[\n{END}]++({named})"
+        text = F.regexp_replace(text, F.lit(heading), F.lit(f"$1$2 is $3{END}"))
     parts = F.split(F.replace(text, F.lit("\n"), F.lit(" ")), END)
     return F.filter(F.transform(parts, lambda s: F.trim(s)), lambda s: s != "")
 
@@ -66,20 +87,25 @@ def find_licences(
     text_column: str = "text",
     keep: list[str] | None = None,
     rules: Iterable[tuple[str, list[str]]] | None = None,
+    notices: dict[str, list[str]] | None = None,
 ) -> DataFrame:
     """Name the licence statements of every whole text.
 
     `rules` holds the name and the sentences of each statement, by default those
     of `common_rules`; several rules may share a name. Earlier rules come first:
-    sentences that one rule has matched are not matched again.
+    sentences that one rule has matched are not matched again. `notices` holds the
+    names by which short notices call each licence, by default those of
+    `common_notices`, or none beside rules of one's own. A sentence that grants use
+    under such names is a notice of each, called "<name>-notice".
 
     Returns `row` (a struct of the columns in `keep`, by default all),
-    `n_sentences`, `n_licence_sentences` and `licences`, the names found, in the
-    order of the rules, each once. A rule matches where its sentences follow each
+    `n_sentences`, `n_licence_sentences` and `licences`, the names found, each once:
+    statements of several sentences, then notices, then single sentences, all in their given order. A rule matches where its sentences follow each
     other without another sentence between them; case, punctuation, spacing, line
     breaks, comment marks and the numbers of list items do not matter. A statement
     begins and ends with a sentence or a line. Null and blank texts have no
-    sentences and no licence.
+    sentences and no licence. Repeated rows get equal results, and an empty table
+    gives an empty one.
     """
     columns = [F.col(f"`{name}`") for name in keep or docs.columns]
     listed = [(name, _sentences("\n\n".join(given))) for name, given in (common_rules() if rules is None else rules)]
@@ -94,18 +120,42 @@ def find_licences(
                 new = len(numbers) + 1
                 numbers[s] = alone.setdefault(name, new) if len(sentences) == uses[s] == 1 else new
     edges = sorted({s for _, sentences in listed for s in (sentences[0], sentences[-1])})
+    if notices is None:
+        notices = common_notices() if rules is None else {}
+    forms = {" ".join(re.findall(r"[a-z0-9]+", form.lower())): name for name, given in notices.items() for form in given}
+    own = {name: len(numbers) + place for place, name in enumerate(notices, 1)}
     parts = docs.select(
-        F.struct(*columns).alias("row"), _split(F.coalesce(F.col(text_column), F.lit("")), edges).alias("sentences")
+        F.struct(*columns).alias("row"), _split(F.coalesce(F.col(text_column), F.lit("")), edges, forms).alias("sentences")
+    )
+
+    def table(keys: Iterable[str], values: Iterable[int]) -> Column:
+        return F.map_from_arrays(F.array(*map(F.lit, keys)), F.array(*map(F.lit, values)))
+
+    def number(s: Column) -> Column:
+        found = F.when(F.length(s) <= ITEM, F.array(F.lit(-1)))
+        if numbers:
+            # The set is asked first: looking up a map compares its keys one by one.
+            found = found.when(s.isin(list(numbers)), F.array(F.element_at(table(numbers, numbers.values()), s)))
+        if forms:
+            names = _names_pattern(forms)
+            granted = rf"^(.*?)\b{GRANTED}((?:{FILLERS} {names})+)"
+            called = F.regexp_extract_all(F.regexp_extract(s, granted, 2), F.lit(f"({names})"), F.lit(1))
+            is_notice = F.rlike(s, F.lit(r" under |ed by |^(?:spdx license identifier|licen[sc]e) is ")) & F.rlike(s, F.lit(granted))
+            denied = F.rlike(F.regexp_extract(s, granted, 1), F.lit(DENIED))
+            lookup = table(forms, [own[name] for name in forms.values()])
+            found = found.when(is_notice & ~denied, F.transform(called, lambda name: F.element_at(lookup, name)))
+        return found.otherwise(F.array(F.lit(0)))
+
+    numbered = parts.select("row", F.transform("sentences", number).alias("by_sentence")).withColumn(
+        "numbers", F.flatten("by_sentence")
+    )
+    # Longer statements, then notices, then single sentences.
+    given = [(name, "".join(f" {numbers[s]} " for s in sentences), len(sentences) > 1) for name, sentences in listed]
+    sequences = dict.fromkeys(
+        [(name, sequence) for name, sequence, several in given if several]
+        + [(f"{name}-notice", f" {place} ") for name, place in own.items()]
+        + [(name, sequence) for name, sequence, several in given if not several]
     )
-    # Words hold letters and digits only, so they need no quoting. The set is
-    # asked first: looking up a map compares its keys one by one.
-    number = "0"
-    if numbers:
-        known = ", ".join(f"'{s}'" for s in numbers)
-        table = f"map_from_arrays(array({known}), array({', '.join(map(str, numbers.values()))}))"
-        number = f"CASE WHEN s IN ({known}) THEN element_at({table}, s) WHEN length(s) <= {ITEM} THEN -1 ELSE 0 END"
-    numbered = parts.select("row", F.expr(f"transform(sentences, s -> {number})").alias("numbers"))
-    sequences = dict.fromkeys((name, "".join(f" {numbers[s]} " for s in sentences)) for name, sentences in listed)
     table = F.arrays_zip(
         F.split(F.lit("\n".join(name for name, _ in sequences)), "\n").alias("name"),
         F.split(F.lit("\n".join(numbers for _, numbers in sequences)), "\n").alias("numbers"),
@@ -124,10 +174,10 @@ def find_licences(
         ),
         lambda total: F.array_distinct(total.names),
     )
-    recognised = F.size(F.filter("numbers", lambda n: n > 0))
+    recognised = F.size(F.filter("by_sentence", lambda found: found[0] > 0))
     return numbered.withColumn("sequence", sequence).select(
         "row",
-        F.size("numbers").alias("n_sentences"),
+        F.size("by_sentence").alias("n_sentences"),
         recognised.alias("n_licence_sentences"),
         F.when(recognised > 0, found).otherwise(F.array().cast("array<string>")).alias("licences"),
     )

@@ -9,9 +9,12 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from basketlens.llm.staging import staged
+from basketlens.llm.staging import scratch_folder, staged
 
+#: Message numbers that one task handles in order. A longer thread is dealt out in parts.
+PART = 10_000
 QUOTE_MARKS = re.compile(r"\s*((?:>\s?)*)(.*)")
 
 
@@ -71,6 +74,77 @@ def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _running(table: DataFrame, keys: list[str], value: str, by: str, total) -> DataFrame:
+    """Add `before`: `total`, such as a sum or maximum, of `value` over the rows of smaller `by`.
+
+    The numbers `by` of one group fall into parts; what all earlier parts come to is
+    worked out from one row for each part, so a large group fills no single task.
+    """
+    parts = table.withColumn("part", F.floor(F.col(by) / PART))
+    ahead = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = parts.groupBy(*keys, "part").agg(total(value).alias("all")).withColumn("earlier", total("all").over(ahead))
+    within = Window.partitionBy(*keys, "part").orderBy(by).rangeBetween(Window.unboundedPreceding, -1)
+    same = F.lit(True)
+    for name in (*keys, "part"):
+        earlier = earlier.withColumnRenamed(name, f"_{name}")
+        same &= F.col(name).eqNullSafe(F.col(f"_{name}"))
+    return parts.withColumn("own", total(value).over(within)).join(earlier, same).select(*table.columns, "own", "earlier")
+
+
+def _origins(parsed: DataFrame) -> DataFrame:
+    """(thread, number, level, whole, origin): the latest earlier message that says each quoted part."""
+    said = parsed.select("thread", "number", F.explode("said").alias("hash"))
+    quoted = parsed.select("thread", "number", F.explode("quotes").alias("quote")).select("thread", "number", "quote.*")
+    said = said.select("*", F.lit(None).cast("int").alias("level"), F.lit(False).alias("whole"), F.col("number").alias("from"))
+    quoted = quoted.select("thread", "number", "hash", "level", "whole", F.lit(None).cast("long").alias("from"))
+    asked = quoted.select("thread", "hash").distinct()
+    both = said.join(asked, ["thread", "hash"], "left_semi").select(quoted.columns).union(quoted)
+    return (
+        _running(both, ["thread", "hash"], "from", "number", F.max)
+        .withColumn("origin", F.coalesce("own", "earlier"))
+        .where("level is not null and origin is not null")
+    )
+
+
+def _reply_positions(messages: DataFrame, folder: str) -> DataFrame:
+    """(thread, number, depth, position) of messages (thread, number, reply_to) in reply order.
+
+    A message stands after all earlier replies to the same message and everything
+    below them. Messages are joined with those 1, 2, 4, ... replies above them, so
+    the number of joins grows with the logarithm of the longest chain of replies,
+    and no chain is ever held as a whole.
+    """
+    above = [staged(messages.select("thread", "number", F.col("reply_to").alias("up"), F.lit(1).cast("long").alias("size")), folder)]
+    while not above[-1].where("up is not null").isEmpty():
+        now = above[-1]
+        below = now.where("up is not null").groupBy("thread", F.col("up").alias("number")).agg(F.sum("size").alias("more"))
+        upper = now.select("thread", F.col("number").alias("up"), F.col("up").alias("next"))
+        step = now.join(below, ["thread", "number"], "left").join(upper, ["thread", "up"], "left")
+        size = (F.col("size") + F.coalesce("more", F.lit(0))).alias("size")
+        above.append(staged(step.select("thread", "number", F.col("next").alias("up"), size), folder))
+    sized = messages.join(above[-1].select("thread", "number", "size"), ["thread", "number"])
+    placed = _running(sized, ["thread", "reply_to"], "size", "number", F.sum).select(
+        "thread",
+        "number",
+        F.lit(0).cast("long").alias("depth"),
+        (F.coalesce("own", F.lit(0)) + F.coalesce("earlier", F.lit(0))).alias("position"),
+    )
+    for step in above[:-1]:
+        placed = staged(placed, folder)
+        upper = placed.select("thread", F.col("number").alias("up"), F.col("depth").alias("d"), F.col("position").alias("p"))
+        placed = (
+            placed.join(step.select("thread", "number", "up"), ["thread", "number"])
+            .join(upper, ["thread", "up"], "left")
+            .select(
+                "thread",
+                "number",
+                F.when(F.col("d").isNull(), F.col("depth")).otherwise(F.col("depth") + F.col("d") + 1).alias("depth"),
+                F.when(F.col("p").isNull(), F.col("position")).otherwise(F.col("position") + F.col("p") + 1).alias("position"),
+            )
+        )
+    return placed
+
+
 def reply_order(
     messages: DataFrame,
     thread_column: str = "conv_id",
@@ -83,17 +157,21 @@ def reply_order(
 
     Returns one row per message, sorted by conversation and reply order: `row` (a
     struct of the columns in `keep`, by default all), `thread`, `number`,
-    `reply_to` (the message quoted at the first level), `reply_path` (the quoted
-    messages from the deepest level up, then the message itself), `own_text`
+    `reply_to` (the message quoted at the first level), `depth` (how many messages
+    are above it) and `position` (its place in the reply order, from 0), `own_text`
     without quotes, and `chat`, the text under a line that names the role.
 
-    A passage, and each of its lines, comes from the first message of its thread
-    that says it, if that stands before the quoting one. Each quote level links to
-    the message that most whole passages come from, then most lines. A level
-    without such a message links to nothing. Messages without links stand by their number. Null
-    texts count as empty. Repeated numbers in a thread are versions of one message
-    and share its links; messages without thread or number have none. A thread may
-    have any number of messages, so it stays a run of rows and is never one row.
+    A passage, and each of its lines, comes from the latest earlier message of its
+    thread that says it. A message answers the one that most whole passages of the
+    first quote level come from, then most lines, then the latest. Where only
+    deeper levels are known, the least deep one counts. A message without a known
+    quotation starts a line of its own; such messages and replies to one message
+    stand by their number.
+
+    Null texts count as empty, null roles as user. Repeated numbers in a thread are
+    versions of one message and share its links and place; messages without thread
+    or number have neither. A thread may have any number of messages, so it stays a
+    run of rows and is never one row. An empty table gives an empty one.
     """
     columns = [F.col(f"`{name}`") for name in keep or messages.columns]
     given = messages.select(
@@ -111,34 +189,28 @@ def reply_order(
     for field in hashes:
         schema = schema.add(field.name, field.dataType)
     parsed = staged(given.mapInArrow(_parsed, schema))
-    origins = staged(
-        parsed.select("thread", "number", F.explode("said").alias("hash"))
-        .groupBy("thread", "hash")
-        .agg(F.min("number").alias("origin"))
-    )
-    links = (
-        parsed.select("thread", "number", F.explode("quotes").alias("quote"))
-        .select("thread", "number", "quote.*")
-        .join(origins, ["thread", "hash"])
-        .where("origin < number")
-        .groupBy("thread", "number", "level", "origin")
-        .agg(F.count_if("whole").alias("passages"), F.count("*").alias("parts"))
-        .groupBy("thread", "number", "level")
-        .agg(F.max(F.struct("passages", "parts", "origin")).alias("best"))
-        .groupBy("thread", "number")
-        .agg(F.sort_array(F.collect_list(F.struct("level", "best.origin")), asc=False).alias("links"))
-    )
-    direct = F.filter("links", lambda link: link["level"] == 1)
+    with scratch_folder(messages.sparkSession) as folder:
+        numbered = parsed.where("thread is not null and number is not null")
+        links = (
+            _origins(numbered)
+            .groupBy("thread", "number", "level", "origin")
+            .agg(F.count_if("whole").alias("passages"), F.count("*").alias("parts"))
+            .groupBy("thread", "number")
+            .agg(F.max(F.struct(-F.col("level"), "passages", "parts", "origin"))["origin"].alias("reply_to"))
+        )
+        known = staged(numbered.select("thread", "number").distinct().join(links, ["thread", "number"], "left"), folder)
+        places = staged(known.join(_reply_positions(known, folder), ["thread", "number"]))
     return (
-        parsed.join(links, ["thread", "number"], "left")
+        parsed.join(places, ["thread", "number"], "left")
         .select(
             "row",
             "thread",
             "number",
-            F.when(F.size(direct) > 0, F.element_at(direct, 1)["origin"]).alias("reply_to"),
-            F.concat(F.coalesce("links.origin", F.array().cast("array<bigint>")), F.array("number")).alias("reply_path"),
+            "reply_to",
+            "depth",
+            "position",
             "own_text",
             F.concat(F.lit("<|"), "role", F.lit("|>\n"), "own_text").alias("chat"),
         )
-        .orderBy("thread", "reply_path")
+        .orderBy("thread", "position", "number")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -72,6 +72,25 @@ def cuts(groups: Groups, shards: int) -> tuple[int, list[int]]:
     return low, found
 
 
+def _numbered(rows: DataFrame, group: str, total: int, order: list[Column]) -> DataFrame:
+    """Add `place`, the number of each row within its `group`, from 0, in no telling order.
+
+    Rows are numbered in many small parts of each group, dealt by `text_hash` and
+    `spread`; each part starts where the last one ends. So a large group fills no task.
+    """
+    parts = 1 + total // NUMBERED_ROWS
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("text_hash", "spread"), F.lit(parts)))
+    ahead = F.sum("count").over(Window.partitionBy(group).orderBy("part"))
+    starts = dealt.groupBy(group, "part").count().select(group, "part", (ahead - F.col("count")).alias("start"))
+    within = F.row_number().over(Window.partitionBy(group, "part").orderBy(*order)) - 1
+    return (
+        dealt.withColumn("within", within)
+        .join(starts, [group, "part"])
+        .withColumn("place", F.col("start") + F.col("within"))
+        .drop("part", "start", "within")
+    )
+
+
 def shard_evenly(docs: DataFrame, shards: int, text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Deal documents into `shards` shards whose largest is as small as it can be.
 
@@ -80,7 +99,8 @@ def shard_evenly(docs: DataFrame, shards: int, text_column: str = "text", keep:
     within its shard from 0. Equal texts form a group that stays in one shard; all
     null and empty texts are one group. Groups are ordered by size and cut where
     the smallest feasible shard capacity allows. A group larger than an even share
-    fills a shard of its own.
+    fills a shard of its own. Repeated rows get slots of their own. An empty table
+    gives an empty one.
 
     Only the number of groups of each size comes to the driver: at most the square
     root of twice the total bytes, however many rows there are.
@@ -97,7 +117,7 @@ def shard_evenly(docs: DataFrame, shards: int, text_column: str = "text", keep:
     groups = staged(rows.groupBy(*key).agg(F.count("*").alias("copies")).withColumn("bytes", F.expr("size * copies")))
     runs = groups.groupBy("bytes").agg(F.count("*").alias("groups")).orderBy(F.desc("bytes")).toArrow()
     ordered = Groups(runs["bytes"].to_numpy(), runs["groups"].to_numpy())
-    total_rows = groups.agg(F.sum("copies")).first()[0] or 0
+    total_groups, total_rows = groups.agg(F.count("*"), F.coalesce(F.sum("copies"), F.lit(0))).first()
 
     # A cut lies before a size, or after so many groups of one size.
     shard, within = F.lit(0), F.lit(0)
@@ -107,29 +127,21 @@ def shard_evenly(docs: DataFrame, shards: int, text_column: str = "text", keep:
         size = int(ordered.sizes[run]) if run < len(ordered.sizes) else 0
         inner = place - int(ordered.groups[run])
         shard = shard + (F.col("bytes") < size).cast("int")
-        within = within + ((F.col("bytes") == size) & (F.col("place") > inner)).cast("int")
+        within = within + ((F.col("bytes") == size) & (F.col("place") >= inner)).cast("int")
         split_sizes.append(size)
     split = F.col("bytes").isin(sorted(set(split_sizes)))
-    order = Window.partitionBy("bytes").orderBy(*key)
     placed = staged(
         groups.where(~split)
         .select(*key, shard.alias("shard"))
-        .union(groups.where(split).withColumn("place", F.row_number().over(order)).select(*key, (shard + within).alias("shard")))
+        .union(
+            _numbered(groups.where(split).withColumn("spread", F.lit(0)), "bytes", total_groups, key).select(
+                *key, (shard + within).alias("shard")
+            )
+        )
     )
-    # Rows are numbered in many small parts of each shard; each part starts where the last one ends.
-    parts = 1 + total_rows // NUMBERED_ROWS
-    dealt = staged(rows.join(placed, key).withColumn("part", F.pmod(F.xxhash64("row"), F.lit(parts))))
-    starts = (
-        dealt.groupBy("shard", "part")
-        .count()
-        .withColumn("start", F.sum("count").over(Window.partitionBy("shard").orderBy("part")) - F.col("count"))
-        .drop("count")
-    )
-    number = F.row_number().over(Window.partitionBy("shard", "part").orderBy("text_hash", F.xxhash64("row")))
-    return (
-        dealt.withColumn("number", number - 1)
-        .join(starts, ["shard", "part"])
-        .select("row", "size", "text_crc32", "shard", (F.col("start") + F.col("number")).alias("slot"))
+    dealt = staged(rows.join(placed, key).withColumn("spread", F.xxhash64("row")))
+    return _numbered(dealt, "shard", total_rows, ["text_hash", "spread"]).select(
+        "row", "size", "text_crc32", "shard", F.col("place").alias("slot")
     )
 
 

@@ -166,19 +166,19 @@ def compress_vectors(
     size = F.size("vector")
     # The sum of (2 x)^2 over all components has to stay below 2 to the 62.
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) * SCALE < F.sqrt(F.pow(F.lit(2.0), 60) / size) - 1, F.lit(False)))
-    usable = given.where((size > 0) & finite)
-    common = usable.groupBy(size.alias("size")).count().orderBy(F.desc("count"), "size").first()
-    length = common["size"] if common else parts
-    if length % parts:
-        raise ValueError(f"vectors of {length} components have no {parts} equal parts")
     steps = F.transform("vector", lambda x: F.floor(x * SCALE).cast("long"))
-    usable = usable.where(size == length).select("row", "id", "label", steps.alias("steps"))
-    first = usable.orderBy(F.asc_nulls_last("id"), "steps").limit(entries).select("steps").toArrow()
-    codebooks = _parts(first["steps"].combine_chunks(), parts) if len(first) else np.zeros((parts, 1, length // parts), np.int64)
-    for _ in range(fits):
-        codebooks = _refitted(usable, codebooks)
-    schema = usable.select("row", "label", F.lit("").alias("code"), F.lit(0).cast("long").alias("error")).schema
+    schema = given.select("row", "label", F.lit("").alias("code"), F.lit(0).cast("long").alias("error")).schema
     with scratch_folder(spark) as folder:
+        usable = staged(given.where((size > 0) & finite).select("row", "id", "label", steps.alias("steps")), folder)
+        common = usable.groupBy(F.size("steps").alias("size")).count().orderBy(F.desc("count"), "size").first()
+        length = common["size"] if common else parts
+        if length % parts:
+            raise ValueError(f"vectors of {length} components have no {parts} equal parts")
+        usable = usable.where(F.size("steps") == length)
+        first = usable.orderBy(F.asc_nulls_last("id"), "steps").limit(entries).select("steps").toArrow()
+        codebooks = _parts(first["steps"].combine_chunks(), parts) if len(first) else np.zeros((parts, 1, length // parts), np.int64)
+        for _ in range(fits):
+            codebooks = _refitted(usable, codebooks)
         coded = staged(usable.select("row", "label", "steps").mapInArrow(_coded(codebooks), schema), folder)
         totals = coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("rows"))
         found = staged(join_totals(coded, staged(totals, folder), "label", "rows"))
