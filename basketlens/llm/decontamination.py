@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm import packed_text
+from basketlens.llm.staging import staged
 from basketlens.sources.tables import read_table
 
 #: A match is this many consecutive words of an item, or all words of a shorter item.
 WINDOW = 10
 #: Text of one suffix array, in bytes, unless a single document is longer.
 SHARD_BYTES = 2_000_000
-#: Benchmark text that executors hold at once, in bytes; more of it takes more passes.
+#: Benchmark text that the driver and executors hold at once, in bytes; more of it takes more passes.
 PART_BYTES = 32_000_000
 #: Bytes between words: all ASCII but letters and digits.
 SEPARATORS = [*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]
@@ -203,7 +204,8 @@ def benchmark_matches(
 
     Each task sorts the suffixes of a few megabytes of documents and searches
     them for every suffix of every item. Null or blank texts have no words and no
-    match; so do null or blank items. Repeated items with one id count once.
+    match; so do null or blank items. Repeated items with one id count once, and
+    repeated documents get equal results.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PART_BYTES
@@ -224,6 +226,9 @@ def benchmark_matches(
             .withColumn("matches", F.concat("matches", "found"))
             .drop("found")
         )
+        if part + 1 < parts:
+            # One part of the benchmark at a time is held, here and by the tasks.
+            found = staged(found)
     return found.select("row", "n_words", _covered(F.col("matches")).alias("n_hit"), "matches")
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 FREQUENT = 1000
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, key: str, count: str) -> DataFrame:
-    """Inner-join `rows` with `totals`, which has one row for each value of `key`; null meets null.
+def join_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str], count: str) -> DataFrame:
+    """Inner-join `rows` with `totals`, which has one row for each value of the `keys`; null meets null.
 
     `count` is the column of `totals` that tells how many rows have the key. The
     frequent keys, fewer than FREQUENT by that definition, go to all executors;
@@ -19,11 +19,10 @@ def join_totals(rows: DataFrame, totals: DataFrame, key: str, count: str) -> Dat
     """
     total = totals.agg(F.sum(count)).first()[0] or 0
     frequent = F.col(count) * FREQUENT > total
-    named = totals.withColumnRenamed(key, "_key")
-    same = rows[key].eqNullSafe(F.col("_key"))
-    often, seldom = F.broadcast(named.where(frequent)), named.where(~frequent)
-    return (
-        rows.join(often, same)
-        .union(rows.join(often, same, "left_anti").join(seldom, same))
-        .drop("_key")
-    )
+    same = F.lit(True)
+    for key in [keys] if isinstance(keys, str) else keys:
+        totals = totals.withColumnRenamed(key, f"_{key}")
+        same &= F.col(key).eqNullSafe(F.col(f"_{key}"))
+    often, seldom = F.broadcast(totals.where(frequent)), totals.where(~frequent)
+    joined = rows.join(often, same).union(rows.join(often, same, "left_anti").join(seldom, same))
+    return joined.drop(*(name for name in totals.columns if name.startswith("_")))

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm import packed_text
 from basketlens.llm.components import connected_components
-from basketlens.llm.staging import staged
+from basketlens.llm.staging import scratch_folder, staged
 from basketlens.sources.tables import read_table
 
 #: Words of a shingle, and the percentage of shared shingles that links two texts.
@@ -24,8 +25,8 @@ PERCENT = 75
 BANDS, ROWS = 32, 4
 #: Places that the two permutations arrange.
 PLACES = 1 << 20
-#: Distinct texts of one bucket that a task compares with as many others at once.
-BLOCK = 1000
+#: Distinct texts of one bucket that are compared with as many others at once.
+BLOCK = 300
 #: Up to this many document numbers are sent to all executors, 8 bytes each.
 BROADCAST_ROWS = 1_000_000
 #: White space: everything else is part of a word.
@@ -93,11 +94,8 @@ def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             band_keys(signature(found)[None])[0].view(np.uint64) if len(found) else found
             for found in sets
         ]
-        # Equal sets have equal sums, also under a second hash.
-        prints = [
-            f"{int(found.sum()):x}-{int(packed_text.mixed(found).sum()):x}" if len(found) else None
-            for found in sets
-        ]
+        # All shingles in their order count, so only equal sets have equal prints.
+        prints = [blake2b(found, digest_size=16).hexdigest() if len(found) else None for found in sets]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("id"),
@@ -170,27 +168,44 @@ def _across(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["id", "leader"], dtype="int64")
 
 
-def _cross_links(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def _cross_links(members: DataFrame, groups: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     """Links between texts that share a bucket but are in different groups so far.
 
-    A bucket of two texts is settled by its star link. Larger buckets are dealt
-    out in blocks, a task for each pair of blocks, so that no task holds more
-    than two blocks. What a task returns are links that join groups, never all pairs.
+    A bucket of two texts is settled by its star link. In a larger one, the texts
+    outside its largest group meet all texts. Both are dealt out in blocks, and each
+    pair of blocks is compared on its own, so the largest group, such as thousands
+    of near copies, is sent out only as often as there are blocks of other texts.
+    What comes back are links that join groups, never all pairs.
     """
-    grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
+    grouped = staged(
+        members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+            "key", "id", F.coalesce("component", "id").alias("component")
+        ),
+        folder,
     )
     open_buckets = staged(
-        grouped.groupBy("key")
-        .agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("size > 2 and low < high")
-        .select("key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    )
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.struct(F.least(own, other).alias("a"), F.greatest(own, other).alias("b")),
+        grouped.groupBy("key", "component")
+        .agg(F.count("*").alias("rows"))
+        .groupBy("key")
+        .agg(F.sum("rows").alias("size"), F.max(F.struct("rows", "component")).alias("largest"))
+        .where("size > 2 and largest.rows < size")
+        .select(
+            "key",
+            F.col("largest.component").alias("main"),
+            F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"),
+            F.ceil((F.col("size") - F.col("largest.rows")) / BLOCK).cast("int").alias("other_blocks"),
+        ),
+        folder,
     )
+
+    def with_all(count: str, pair) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(count) - 1), pair)
+
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    other = F.pmod(F.xxhash64("id", F.lit(1)), F.col("other_blocks")).cast("int")
+    as_any = with_all("other_blocks", lambda o: F.struct(block.alias("a"), o.alias("b")))
+    as_other = with_all("blocks", lambda a: F.struct(a.alias("a"), other.alias("b")))
+    pairs = F.when(F.col("component") == F.col("main"), as_any).otherwise(F.array_union(as_any, as_other))
     return (
         grouped.join(open_buckets, "key")
         .select("key", "id", "component", F.explode(pairs).alias("pair"))
@@ -223,26 +238,31 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         texts.mapInArrow(_signed, "id long, n_shingles long, set_print string, bands array<long>")
     )
     present = signed.where("set_print is not null and id is not null")
-    firsts = staged(
-        present.groupBy("set_print").agg(F.min(F.struct("id", "bands")).alias("first")).select("set_print", "first.*")
-    )
-    keys = firsts.select("id", F.explode("bands").alias("key"))
-    shared = staged(
-        keys.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    )
-    members = staged(keys.join(shared.select("key", "leader"), "key"))
-    ids = members.select("id").distinct()
-    sets = staged(
-        texts.join(_sendable(ids), "id", "left_semi").mapInArrow(_with_sets, "id long, shingles array<long>")
-    )
-    star = staged(_star_links(members, sets))
-    across = _cross_links(members, connected_components(star), sets)
-    groups = connected_components(star.union(across))
-    labels = staged(
-        firsts.select("set_print", F.col("id").alias("node"))
-        .join(groups, "node", "left")
-        .select("set_print", F.coalesce("component", "node").alias("component_id"))
-    )
+    with scratch_folder(docs.sparkSession) as folder:
+        firsts = staged(
+            present.groupBy("set_print")
+            .agg(F.min(F.struct("id", "bands")).alias("first"))
+            .select("set_print", "first.*"),
+            folder,
+        )
+        keys = firsts.select("id", F.explode("bands").alias("key"))
+        shared = staged(
+            keys.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last"),
+            folder,
+        )
+        members = staged(keys.join(shared.select("key", "leader"), "key"), folder)
+        ids = members.select("id").distinct()
+        sets = staged(
+            texts.join(_sendable(ids), "id", "left_semi").mapInArrow(_with_sets, "id long, shingles array<long>"), folder
+        )
+        star = staged(_star_links(members, sets), folder)
+        across = _cross_links(members, connected_components(star, folder), sets, folder)
+        groups = connected_components(star.union(across), folder)
+        labels = staged(
+            firsts.select("set_print", F.col("id").alias("node"))
+            .join(groups, "node", "left")
+            .select("set_print", F.coalesce("component", "node").alias("component_id"))
+        )
     return signed.join(labels, "set_print", "left").select(
         F.col("id").alias(id_column),
         "n_shingles",

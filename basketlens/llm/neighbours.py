@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +16,12 @@ from basketlens.sources.tables import read_table
 
 #: Vectors that the partitions are learned from, at most.
 SAMPLE = 8_000
-#: Vectors of a partition, about, and the most partitions that the sample can teach.
-PARTITION_ROWS, MOST_PARTITIONS = 2_000, 256
+#: Vectors of a partition, about, and the fewest and most partitions. The sample can teach no more.
+PARTITION_ROWS, FEWEST_PARTITIONS, MOST_PARTITIONS = 2_000, 16, 256
 #: Neighbours of a vector in the graph, and how far a partition may exceed the mean size.
 LINKS, BALANCE = 16, 1.05
-#: A query goes to the most probable partitions until they hold this share of its neighbours.
-COVERAGE = 0.95
+#: Share of their neighbours that vectors held out from teaching have to find, and which part of the sample these are.
+RECALL, HELD_OUT = 0.95, 8
 #: Vectors, and queries, that a task compares at once.
 BLOCK = 4_096
 HIDDEN, STEPS, RATE = 128, 300, 0.01
@@ -81,13 +81,49 @@ def _shares(labels: np.ndarray, links: np.ndarray, parts: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Router:
-    """A network with one hidden layer that tells where a vector's neighbours are."""
+    """A network with one hidden layer that tells where a vector's neighbours are.
+
+    `bias` moves vectors out of partitions that would become too large. A query goes
+    to its most probable partitions until these have the probability `coverage`.
+    """
 
     weights: list[np.ndarray]
+    bias: np.ndarray
+    coverage: float
 
     def probabilities(self, vectors: np.ndarray) -> np.ndarray:
         return _forward(_unit(vectors), self.weights)[1]
 
+    def partition(self, vectors: np.ndarray) -> np.ndarray:
+        """The one partition in which each vector is stored."""
+        return (np.log(self.probabilities(vectors) + 1e-30) + self.bias).argmax(axis=1)
+
+    def routes(self, vectors: np.ndarray, stored: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """(vector, partition) of all partitions to search; they hold more than `count` vectors if there are so many."""
+        chances = self.probabilities(vectors)
+        order = np.argsort(-chances, axis=1, kind="stable")
+        held = np.cumsum(stored[order], axis=1) - stored[order]
+        query, place = np.nonzero((_ahead(chances, order) <= self.coverage) | (held <= count))
+        return query, order[query, place]
+
+
+def _ahead(chances: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The probability of all partitions before each one in `order`."""
+    own = np.take_along_axis(chances, order, axis=1)
+    return np.cumsum(own, axis=1) - own
+
+
+def _levelling(chances: np.ndarray) -> np.ndarray:
+    """What to add to the logarithms of the chances so that the largest ones fall evenly over all partitions."""
+    logs = np.log(chances + 1e-30)
+    bias, best, least = np.zeros(chances.shape[1]), np.zeros(chances.shape[1]), np.inf
+    for step in range(300):
+        sizes = np.bincount((logs + bias).argmax(axis=1), minlength=len(bias))
+        if sizes.max() < least:
+            best, least = bias, sizes.max()
+        bias = bias - np.log((sizes + 1) / (sizes.mean() + 1)) / (2 + step / 10)
+    return best
+
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -101,12 +137,31 @@ def _forward(rows: np.ndarray, weights: list[np.ndarray]) -> tuple[np.ndarray, n
 
 
 def learn(vectors: np.ndarray, parts: int) -> Router:
-    """Partition the neighbour graph of a sample and teach a classifier the neighbours' parts."""
-    size = vectors.shape[1]
-    if parts == 1 or len(vectors) <= LINKS:
-        return Router([np.zeros((size, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)])
+    """Partition the neighbour graph of a sample and teach a classifier the neighbours' parts.
+
+    A part of the sample is held out. Where its neighbours are stored decides how
+    far down the list of probable partitions a query has to go.
+    """
+    if parts == 1 or len(vectors) <= HELD_OUT * LINKS:
+        size = vectors.shape[1]
+        return Router([np.zeros((size, 1)), np.zeros(1), np.zeros((1, parts)), np.zeros(parts)], np.zeros(parts), 1.0)
     links = neighbour_graph(vectors)
     target = _shares(balanced_partition(vectors, links, parts), links, parts)
+    held_out = np.arange(len(vectors)) % HELD_OUT == 0
+    weights = _taught(vectors[~held_out], target[~held_out])
+    chances = _forward(_unit(vectors), weights)[1]
+    router = Router(weights, _levelling(chances), 1.0)
+    stored = router.partition(vectors)
+    order = np.argsort(-chances[held_out], axis=1, kind="stable")
+    ahead = np.empty_like(order, float)
+    np.put_along_axis(ahead, order, _ahead(chances[held_out], order), axis=1)
+    needed = np.take_along_axis(ahead, stored[links[held_out]], axis=1)
+    return replace(router, coverage=float(np.quantile(needed, RECALL)))
+
+
+def _taught(vectors: np.ndarray, target: np.ndarray) -> list[np.ndarray]:
+    """Weights of a network that predicts the shares `target` from the directions of the vectors."""
+    size, parts = vectors.shape[1], target.shape[1]
     rows, random = _unit(vectors), np.random.default_rng(2)
     weights = [
         random.normal(0, np.sqrt(2 / size) * 2, (size, HIDDEN)),
@@ -125,7 +180,7 @@ def learn(vectors: np.ndarray, parts: int) -> Router:
             second[number] = 0.99 * second[number] + 0.01 * change**2
             move = first[number] / (1 - 0.9**step) / (np.sqrt(second[number] / (1 - 0.99**step)) + 1e-8)
             weights[number] = weights[number] - RATE * move
-    return Router(weights)
+    return weights
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -169,10 +224,13 @@ def nearest_neighbours(
     component take no part, nor do those without a number or of another length
     than most. Repeated queries count once.
 
-    A sample teaches the partitions. Every vector is stored in its most probable
-    one. A query is compared with all vectors of several partitions: the most
-    probable ones, until they should hold COVERAGE of its neighbours and as many
-    vectors as asked for. Large partitions and their queries are dealt out in blocks.
+    A sample teaches the partitions. Every vector is stored in one of them, the most
+    probable that does not grow too large. A query is compared with all vectors of
+    several partitions: the most probable ones, as many as held-out vectors of the
+    sample need to find RECALL of their neighbours, and until they hold as many
+    vectors as asked for. How many that are depends on the data: vectors spread
+    evenly in all directions need most partitions. Large partitions, such as those
+    with a vector that very many rows repeat, and their queries are dealt out in blocks.
     """
 
     def usable(table: DataFrame) -> DataFrame:
@@ -192,13 +250,13 @@ def nearest_neighbours(
         )
     size, total = lengths[0]
     rows, asked = rows.where(F.size("vector") == size), asked.where(F.size("vector") == size)
-    parts = max(1, min(MOST_PARTITIONS, total // PARTITION_ROWS))
+    parts = min(MOST_PARTITIONS, max(FEWEST_PARTITIONS, total // PARTITION_ROWS))
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()
     router = learn(_matrix(sample["vector"].combine_chunks()), parts)
 
     def placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            part = router.probabilities(_matrix(batch.column("vector"))).argmax(axis=1)
+            part = router.partition(_matrix(batch.column("vector")))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(part)], ["id", "vector", "part"])
 
     index = staged(rows.mapInArrow(placed, "id long, vector array<double>, part long"))
@@ -208,14 +266,9 @@ def nearest_neighbours(
 
     def routed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chances = router.probabilities(_matrix(batch.column("vector")))
-            order = np.argsort(-chances, axis=1, kind="stable")
-            before = np.cumsum(np.take_along_axis(chances, order, axis=1), axis=1) - np.take_along_axis(chances, order, axis=1)
-            held = np.cumsum(stored[order], axis=1) - stored[order]
-            chosen = (before < COVERAGE) | (held <= count)
-            query, place = np.nonzero(chosen)
+            query, part = router.routes(_matrix(batch.column("vector")), stored, count)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(query)), batch.column("vector").take(pa.array(query)), pa.array(order[query, place])],
+                [batch.column("id").take(pa.array(query)), batch.column("vector").take(pa.array(query)), pa.array(part)],
                 ["id", "vector", "part"],
             )
 

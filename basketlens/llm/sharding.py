@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from basketlens.llm.staging import staged
+from basketlens.llm.hot_keys import join_totals
+from basketlens.llm.staging import scratch_folder, staged
 from basketlens.sources.tables import read_table
 
 #: Rows that one task numbers at once, about.
@@ -114,32 +115,34 @@ def shard_evenly(docs: DataFrame, shards: int, text_column: str = "text", keep:
         F.xxhash64(text).alias("text_hash"),
     )
     key = ["size", "text_crc32", "text_hash"]
-    groups = staged(rows.groupBy(*key).agg(F.count("*").alias("copies")).withColumn("bytes", F.expr("size * copies")))
-    runs = groups.groupBy("bytes").agg(F.count("*").alias("groups")).orderBy(F.desc("bytes")).toArrow()
-    ordered = Groups(runs["bytes"].to_numpy(), runs["groups"].to_numpy())
-    total_groups, total_rows = groups.agg(F.count("*"), F.coalesce(F.sum("copies"), F.lit(0))).first()
-
-    # A cut lies before a size, or after so many groups of one size.
-    shard, within = F.lit(0), F.lit(0)
-    split_sizes = []
-    for place in cuts(ordered, shards)[1]:
-        run = int(np.searchsorted(ordered.groups, place, "right")) - 1
-        size = int(ordered.sizes[run]) if run < len(ordered.sizes) else 0
-        inner = place - int(ordered.groups[run])
-        shard = shard + (F.col("bytes") < size).cast("int")
-        within = within + ((F.col("bytes") == size) & (F.col("place") >= inner)).cast("int")
-        split_sizes.append(size)
-    split = F.col("bytes").isin(sorted(set(split_sizes)))
-    placed = staged(
-        groups.where(~split)
-        .select(*key, shard.alias("shard"))
-        .union(
-            _numbered(groups.where(split).withColumn("spread", F.lit(0)), "bytes", total_groups, key).select(
-                *key, (shard + within).alias("shard")
-            )
+    with scratch_folder(docs.sparkSession) as folder:
+        groups = staged(rows.groupBy(*key).agg(F.count("*").alias("copies")).withColumn("bytes", F.expr("size * copies")), folder)
+        runs = groups.groupBy("bytes").agg(F.count("*").alias("groups")).orderBy(F.desc("bytes")).toArrow()
+        ordered = Groups(runs["bytes"].to_numpy(), runs["groups"].to_numpy())
+        total_groups, total_rows = groups.agg(F.count("*"), F.coalesce(F.sum("copies"), F.lit(0))).first()
+
+        # A cut lies before a size, or after so many groups of one size.
+        shard, within = F.lit(0), F.lit(0)
+        split_sizes = []
+        for place in cuts(ordered, shards)[1]:
+            run = int(np.searchsorted(ordered.groups, place, "right")) - 1
+            size = int(ordered.sizes[run]) if run < len(ordered.sizes) else 0
+            inner = place - int(ordered.groups[run])
+            shard = shard + (F.col("bytes") < size).cast("int")
+            within = within + ((F.col("bytes") == size) & (F.col("place") >= inner)).cast("int")
+            split_sizes.append(size)
+        split = F.col("bytes").isin(sorted(set(split_sizes)))
+        placed = staged(
+            groups.where(~split)
+            .select(*key, "copies", shard.alias("shard"))
+            .union(
+                _numbered(groups.where(split).withColumn("spread", F.lit(0)), "bytes", total_groups, key).select(
+                    *key, "copies", (shard + within).alias("shard")
+                )
+            ),
+            folder,
         )
-    )
-    dealt = staged(rows.join(placed, key).withColumn("spread", F.xxhash64("row")))
+        dealt = staged(join_totals(rows, placed, key, "copies").drop("copies").withColumn("spread", F.xxhash64("row")))
     return _numbered(dealt, "shard", total_rows, ["text_hash", "spread"]).select(
         "row", "size", "text_crc32", "shard", F.col("place").alias("slot")
     )

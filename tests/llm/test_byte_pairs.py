@@ -17,6 +17,9 @@ def test_ids_and_round_trip(spark):
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     random.seed(6)
     texts = ["".join(random.choices(" '  stremvldL\n\t1٣é漢\x85🙂<|>", k=random.randint(0, 60))) for _ in range(400)]
+    # Long words that sums of powers confuse.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    texts += [word, word.translate(str.maketrans("ab", "ba")), word]
     texts += [None, "", "don't we'll 'RE", "<|endoftext|>", " " * 40, "long" * 20_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "row long, text string").repartition(3)
     found = decode(encode(docs, ranks), ranks).collect()

@@ -78,3 +78,11 @@ def test_empty_tables(spark):
     table, benchmark, docs, _ = _tables(spark)
     assert benchmark_matches(table.limit(0), benchmark).count() == 0
     assert benchmark_matches(table, benchmark.limit(0)).where("n_hit = 0").count() == len(docs)
+
+
+def test_patterned_words_are_told_apart(spark):
+    """Long words of two letters that sums of powers confuse."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    docs = spark.createDataFrame([(1, word), (2, word.translate(str.maketrans("ab", "ba")))], "doc_id long, text string")
+    found = benchmark_matches(docs, spark.createDataFrame([("a", word)], "item_id string, text string")).collect()
+    assert {row.row.doc_id: row.n_hit for row in found} == {1: 1, 2: 0}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from basketlens.llm import near_duplicates
 from basketlens.llm.components import connected_components
 from basketlens.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 
@@ -58,6 +59,29 @@ def test_repeated_and_missing_numbers(spark):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 3]
 
 
+def test_patterned_words_are_told_apart(spark):
+    """Long words of two letters, each the other with letters swapped, which sums of powers confuse."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    other = word.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, word), (2, other), (3, f"x {word} y z w v"), (4, f"x {other} y z w v"), (5, word.upper())], "doc_id long, text string")
+    assert {row.doc_id: row.component_id for row in near_duplicate_groups(docs).collect()} == {1: 1, 2: 2, 3: 3, 4: 4, 5: 1}
+
+
+def test_large_buckets(spark, monkeypatch):
+    """Made-up near copies of one text beside texts between two groups, compared in small blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 5)
+    random.seed(9)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(90):
+        words = list(base)
+        for at in random.sample(range(0, 60, 6), i % 4):
+            words[at] = f"x{i}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame([(i, text, "x", "y") for i, text in enumerate(texts)], SCHEMA)
+    assert {row.doc_id: row.component_id for row in near_duplicate_groups(docs).collect()} == _expected(texts)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from basketlens.llm.neighbours import nearest_neighbours
+from basketlens.llm.neighbours import learn, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -36,3 +36,23 @@ def test_odd_vectors_take_no_part(spark):
         (0, 1, 2.0), (0, 2, 2.0), (1, 2, 4.0), (1, 0, 2.0), (2, 1, 4.0), (2, 0, 2.0)
     ]
     assert nearest_neighbours(table.limit(0), table, 5).count() == 0
+
+
+def test_partitions_prune_grouped_vectors():
+    """Made-up vectors in 200 loose groups: few are read, most neighbours found, no partition is large."""
+    random = np.random.default_rng(3)
+    centres = random.normal(size=(200, 32))
+    vectors = centres[random.integers(0, 200, 30_000)] + random.normal(size=(30_000, 32)) * 0.3
+    router = learn(vectors[:8000], 64)
+    place = router.partition(vectors)
+    stored = np.bincount(place, minlength=64)
+    assert stored.max() <= 2 * stored.mean()
+    asked = np.arange(8000, 30_000, 50)
+    products = vectors[asked] @ vectors.T
+    products[np.arange(len(asked)), asked] = -np.inf
+    nearest = np.argsort(-products, axis=1)[:, :20]
+    query, part = router.routes(vectors[asked], stored, 20)
+    searched = np.zeros((len(asked), 64), bool)
+    searched[query, part] = True
+    assert np.take_along_axis(searched, place[nearest], axis=1).mean() >= 0.9
+    assert np.bincount(query, stored[part]).mean() <= len(vectors) / 5
