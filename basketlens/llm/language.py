@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -9,16 +10,16 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm import packed_text
+from basketlens.llm.staging import scratch_folder, staged
 from basketlens.sources.tables import read_table
 
 #: Characters of the longest sequence that the models count. Each takes 16 bits of a 64-bit key.
 ORDER = 4
-#: Scores that all languages together may hold, 4 bytes each. If all sequences
-#: would take more, those that are rare in the whole corpus are left to shorter ones.
+#: Scores that a task holds at once, 4 bytes for each sequence and language. More take several passes.
 MODEL_SCORES = 16_000_000
 #: Sequences that a task counts before it hands them on.
 COUNTED = 2_000_000
@@ -89,126 +90,154 @@ def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rows()
 
 
+def _keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = np.zeros(0, np.uint64)
+    for batch in packed_text.slices(batches, "text"):
+        held = np.union1d(held, sequences(batch.column("text"))[0])
+        if len(held) > COUNTED:
+            yield pa.RecordBatch.from_pydict({"key": held.view(np.int64)})
+            held = held[:0]
+    yield pa.RecordBatch.from_pydict({"key": held.view(np.int64)})
+
+
+def _ending(key: str, length: int) -> Column:
+    """The last `length` characters of a key."""
+    return F.col(key).bitwiseAND(F.lit((1 << 16 * length) - 1)) if length < ORDER else F.col(key)
+
+
+def _by_language(rows: DataFrame, key: str, value: str, languages: int) -> DataFrame:
+    """One row for each key with an array of the languages' values; null where a language lacks the key."""
+    own = [F.sum(F.when(F.col("number") == number, F.col(value))) for number in range(languages)]
+    return rows.groupBy(key).agg(F.array(*own).alias(value))
+
+
 @dataclass(frozen=True)
 class Level:
-    """Sorted keys of one length with their discounted shares, and what their contexts leave over."""
+    """Sequences of one length, by language.
+
+    `shares` has their discounted shares of what follows their first characters, and
+    `rest` what the discounts leave over there for shorter sequences.
+    """
 
-    keys: np.ndarray
-    shares: np.ndarray
-    contexts: np.ndarray
-    rest: np.ndarray
+    shares: DataFrame
+    rest: DataFrame
 
 
-def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, other: float) -> np.ndarray:
-    """The value of each wanted key by binary search, or `other`."""
-    if not len(keys):
-        return np.full(len(wanted), other)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], other)
+@dataclass(frozen=True)
+class LanguageModels:
+    """Interpolated Kneser-Ney models of all languages, as tables.
 
+    `uniform` is each language's probability of a letter that it may lack. `limits` and
+    `spread` are the highest mean surprise (negative log probability) that a long text
+    of the language may have, and the deviation of a single character's.
+    """
+
+    languages: list[str]
+    levels: list[Level]
+    uniform: list[float]
+    limits: list[float]
+    spread: list[float]
 
-def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """Levels for sequences of 1 to ORDER characters, from the counts of the longest.
 
-    Shorter sequences count the distinct characters before them, not how often they occur.
+def kneser_ney(counts: DataFrame, languages: int, folder: str | None = None) -> list[Level]:
+    """Levels for sequences of 1 to ORDER characters, from the counts (number, key, n) of the longest.
+
+    `number` is that of the language. Shorter sequences count the distinct
+    characters before them, not how often they occur.
     """
     levels = []
     for length in range(ORDER, 0, -1):
-        once, twice = (counts == 1).sum(), (counts == 2).sum()
-        discount = once / (once + 2 * twice) if once else 0.5
-        contexts, place = np.unique(keys >> np.uint64(16), return_inverse=True)
-        totals = np.bincount(place, counts, len(contexts))
+        once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+        discounts = counts.groupBy("number").agg(F.when(once > 0, once / (once + 2 * twice)).otherwise(0.5).alias("discount"))
+        rows = counts.join(F.broadcast(discounts), "number").withColumn("context", F.shiftrightunsigned("key", 16))
+        contexts = rows.groupBy("number", "context").agg(
+            F.sum("n").alias("total"), (F.sum(F.least("n", "discount")) / F.sum("n")).alias("rest")
+        )
+        share = F.greatest(F.col("n") - F.col("discount"), F.lit(0.0)) / F.col("total")
+        shares = rows.join(contexts, ["number", "context"]).withColumn("share", share)
         levels.append(
             Level(
-                keys,
-                np.maximum(counts - discount, 0) / totals[place],
-                contexts,
-                np.bincount(place, np.minimum(counts, discount), len(contexts)) / totals,
+                staged(_by_language(shares, "key", "share", languages), folder),
+                staged(_by_language(contexts, "context", "rest", languages), folder),
             )
         )
-        keys, counts = np.unique(keys & np.uint64((1 << 16 * (length - 1)) - 1), return_counts=True)
+        shorter = counts.groupBy("number", _ending("key", length - 1).alias("key")).agg(F.count("*").alias("n"))
+        counts = staged(shorter, folder) if length > 1 else counts
     return levels[::-1]
 
 
-def probability(levels: list[Level], keys: np.ndarray) -> np.ndarray:
-    """Of each key's last character after the ones before it."""
-    result = np.full(len(keys), 1 / (len(levels[0].keys) + 1))
+def surprises(keys: DataFrame, levels: list[Level], uniform: list[float]) -> DataFrame:
+    """(key, surprise): the negative log probability, in each language, of each distinct key's last character."""
+    below = None
     for length, level in enumerate(levels, 1):
-        own = keys & np.uint64((1 << 16 * length) - 1)
-        left = _found(level.contexts, level.rest, own >> np.uint64(16), 1.0)
-        result = _found(level.keys, level.shares, own, 0.0) + left * result
-    return result
-
-
-@dataclass(frozen=True)
-class LanguageModels:
-    """Surprise (negative log probability) of each known sequence in each language.
-
-    `limits` and `spread` are the highest mean surprise that a long text of the
-    language may have, and the deviation of a single character's.
-    """
-
-    languages: list[str]
-    keys: np.ndarray
-    surprise: np.ndarray
-    levels: list[list[Level]]
-    limits: np.ndarray
-    spread: np.ndarray
+        own = keys.select(_ending("key", length).alias("key")).distinct() if length < ORDER else keys
+        own = own.withColumn("context", F.shiftrightunsigned("key", 16)).withColumn("ending", _ending("key", length - 1))
+        if below is None:
+            own = own.withColumn("lower", F.array(*map(F.lit, uniform)))
+        else:
+            own = own.join(below, "ending")
+        found = own.join(level.shares, "key", "left").join(level.rest, "context", "left")
+        # A language that lacks a context leaves all to shorter sequences.
+        values = F.transform(
+            "lower",
+            lambda lower, i: F.coalesce(F.get("share", i), F.lit(0.0)) + F.coalesce(F.get("rest", i), F.lit(1.0)) * lower,
+        )
+        below = found.select(F.col("key").alias("ending"), values.alias("lower"))
+    return below.select(F.col("ending").alias("key"), F.transform("lower", lambda p: (-F.log(p)).cast("float")).alias("surprise"))
 
 
 def train(docs: DataFrame, text_column: str = "text", language_column: str = "lang") -> LanguageModels:
     """Count the character sequences of all labelled texts and fit a model for each language.
 
-    Rows without a text or a language teach nothing. The limit beyond which a text
+    Rows without a text or a language teach nothing, and repeated rows count each.
+    All sequences count, also those that occur once. The limit beyond which a text
     is rejected lies halfway between the mean surprise of the language's own
     training text and that of letters drawn evenly.
     """
     labelled = docs.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang"))
-    counts = (
-        labelled.where("text is not null and lang is not null")
-        .mapInArrow(_counts, "lang string, key long, n long")
-        .groupBy("lang", "key")
-        .agg(F.sum("n").alias("n"))
-        .persist()
-    )
-    size, languages = counts.agg(F.count_distinct("key"), F.count_distinct("lang")).first()
-    least = 1
-    while size * languages > MODEL_SCORES:
-        least *= 2
-        frequent = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        size = frequent.count()
-    if least > 1:
-        counts = counts.join(frequent.select("key"), "key", "left_semi")
-    table = counts.select("lang", "key", "n").toArrow()
-    lang = np.array(table["lang"].to_pylist(), object)
-    keys = table["key"].to_numpy().view(np.uint64)
-    counted = table["n"].to_numpy()
-    names = sorted(set(lang.tolist()))
-    known = np.unique(keys)
-    surprise = np.zeros((len(known), len(names)), np.float32)
-    levels, limits, spread = [], [], []
-    for number, name in enumerate(names):
-        order = np.flatnonzero(lang == name)[np.argsort(keys[lang == name])]
-        levels.append(kneser_ney(keys[order], counted[order]))
-        surprise[:, number] = -np.log(probability(levels[-1], known))
-        own = surprise[np.searchsorted(known, keys[order]), number]
-        mean = np.average(own, weights=counted[order])
-        limits.append((mean + np.log(len(levels[-1][0].keys) + 1)) / 2)
-        spread.append(np.sqrt(np.average((own - mean) ** 2, weights=counted[order])))
-    return LanguageModels(names, known, surprise, levels, np.array(limits), np.array(spread))
-
-
-def cross_entropy(texts: pa.Array, models: LanguageModels) -> tuple[np.ndarray, np.ndarray]:
-    """Mean surprise of each text in each language, and the characters that it has."""
-    keys, row, letters = sequences(texts)
-    at = np.minimum(np.searchsorted(models.keys, keys), len(models.keys) - 1)
-    values = models.surprise[at]
-    new = np.flatnonzero(models.keys[at] != keys)
-    for number, levels in enumerate(models.levels):
-        values[new, number] = -np.log(probability(levels, keys[new]))
-    length = np.bincount(row, minlength=len(texts))
-    sums = np.column_stack([np.bincount(row, column, len(texts)) for column in values.T])
-    return sums / np.maximum(length, 1)[:, None], np.where(letters > 0, length, 0)
+    with scratch_folder(docs.sparkSession) as folder:
+        counts = staged(
+            labelled.where("text is not null and lang is not null")
+            .mapInArrow(_counts, "lang string, key long, n long")
+            .groupBy("lang", "key")
+            .agg(F.sum("n").alias("n")),
+            folder,
+        )
+        names = [row.lang for row in counts.select("lang").distinct().orderBy("lang").collect()]
+        if not names:
+            return LanguageModels([], [], [], [], [])
+        number = F.array_position(F.array(*map(F.lit, names)), F.col("lang")) - 1
+        counts = staged(counts.select(number.cast("int").alias("number"), "key", "n"), folder)
+        levels = kneser_ney(counts, len(names))
+        letters = levels[0].shares.agg(*(F.count(F.get("share", F.lit(i))) for i in range(len(names)))).first()
+        uniform = [1 / (count + 1) for count in letters]
+        own = counts.join(surprises(counts.select("key").distinct(), levels, uniform), "key")
+        s, n = F.get("surprise", F.col("number")).cast("double"), F.col("n")
+        sums = own.groupBy("number").agg(F.sum(n).alias("n"), F.sum(n * s).alias("s"), F.sum(n * s * s).alias("squares"))
+        limits, spread = [0.0] * len(names), [0.0] * len(names)
+        for row in sums.collect():
+            mean = row.s / row.n
+            limits[row.number] = (mean - math.log(uniform[row.number])) / 2
+            spread[row.number] = math.sqrt(max(0.0, row.squares / row.n - mean**2))
+    return LanguageModels(names, levels, uniform, limits, spread)
+
+
+def _added(text_column: str, columns: list[str], keys: np.ndarray, surprise: np.ndarray):
+    """Add up the surprise of all sequences of a text that are among `keys`, which are sorted."""
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in packed_text.slices(batches, text_column):
+            wanted, row, letters = sequences(packed_text.texts(batch, text_column))
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            known = keys[at] == wanted
+            sums = np.column_stack([np.bincount(row[known], column[at[known]], len(batch)) for column in surprise.T]).astype(float)
+            if "sums" in batch.schema.names:
+                sums += batch.column("sums").flatten().to_numpy().reshape(sums.shape)
+            length = np.where(letters > 0, np.bincount(row, minlength=len(batch)), 0)
+            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * sums.shape[1], sums.ravel())
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in columns), pa.array(length), lists], [*columns, "length", "sums"])
+
+    return add
 
 
 def identify(
@@ -219,40 +248,54 @@ def identify(
     Returns `row` (a struct of the columns in `keep`, by default all), `language`,
     `score` (0 to 1: how far the language stands out among the known ones),
     `cross_entropy` (mean surprise by character) and `accepted`: false for text
-    that is unlike every language. Texts that are null or have no letter are
-    `und` with score 0 and not accepted, as is every text if no language was learned.
+    that is unlike every language. Of equally likely languages the first by name
+    counts. Texts that are null or have no letter are `und` with score 0 and not
+    accepted, as is every text if no language was learned. Repeated rows get equal
+    results, and an empty table gives an empty one.
+
+    The distinct sequences of all texts are joined with the models. Their scores
+    go to the tasks as sorted arrays, in several passes if they are more than
+    MODEL_SCORES; each pass adds to the sums of the one before, and none leaves
+    a sequence out.
     """
     given = packed_text.carried(docs, text_column, keep)
-    names = np.array([*models.languages, "und"], object)
-
-    def name_languages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in packed_text.slices(batches, text_column):
-            if models.languages:
-                means, length = cross_entropy(packed_text.texts(batch, text_column), models)
-                best = means.argmin(axis=1)
-                mean = means.min(axis=1)
-                ahead = np.exp(np.minimum(length, 100)[:, None] * (mean[:, None] - means))
-                score = np.where(length > 0, 1 / ahead.sum(axis=1), 0.0)
-                slack = SLACK * models.spread[best] / np.sqrt(np.maximum(length, 1))
-                accepted = (length > 0) & (mean <= models.limits[best] + slack)
-                best = np.where(length > 0, best, len(models.languages))
-            else:
-                score = mean = np.zeros(len(batch))
-                accepted, best = score > 0, np.zeros(len(batch), int)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "row": batch.column("row"),
-                    "language": pa.array(names[best], pa.string()),
-                    "score": pa.array(score, pa.float64()),
-                    "cross_entropy": pa.array(mean, pa.float64()),
-                    "accepted": accepted,
-                }
-            )
-
-    schema = given.select("row").schema
-    for name, kind in (("language", "string"), ("score", "double"), ("cross_entropy", "double"), ("accepted", "boolean")):
-        schema = schema.add(name, kind)
-    return given.mapInArrow(name_languages, schema)
+    if not models.languages:
+        return given.select(
+            "row", F.lit("und").alias("language"), F.lit(0.0).alias("score"), F.lit(0.0).alias("cross_entropy"), F.lit(False).alias("accepted")
+        )
+    with scratch_folder(docs.sparkSession) as folder:
+        texts = docs.select(F.col(text_column).alias("text")).where("text is not null")
+        keys = texts.mapInArrow(_keys, "key long").distinct()
+        scores = staged(surprises(keys, models.levels, models.uniform), folder)
+        passes = max(1, math.ceil(scores.count() * len(models.languages) / MODEL_SCORES))
+        found = given
+        for number in range(passes):
+            table = scores.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == number).toArrow()
+            order = np.argsort(own := table["key"].to_numpy().view(np.uint64))
+            surprise = np.concatenate([part.flatten().to_numpy() for part in table["surprise"].chunks] or [np.zeros(0, np.float32)])
+            surprise = surprise.reshape(-1, len(models.languages))
+            if not len(own):
+                own, surprise, order = np.zeros(1, np.uint64), np.zeros((1, len(models.languages)), np.float32), np.zeros(1, np.int64)
+            # A text beside the row goes along only if another pass needs it.
+            columns = [name for name in given.columns if name != "text" or number + 1 < passes]
+            schema = given.select(*columns, F.lit(0).cast("long").alias("length"), F.array().cast("array<double>").alias("sums")).schema
+            found = found.mapInArrow(_added(text_column, columns, own[order], surprise[order]), schema)
+            if number + 1 < passes:
+                found = staged(found)
+    length = F.greatest("length", F.lit(1))
+    mean = F.array_min("means")
+    best = (F.array_position("means", mean) - 1).cast("int")
+    ahead = F.aggregate("means", F.lit(0.0), lambda total, other: total + F.exp(F.least("length", F.lit(100)) * (mean - other)))
+    limits, spread = (F.array(*map(F.lit, values)) for values in (models.limits, models.spread))
+    limit = F.get(limits, best) + SLACK * F.get(spread, best) / F.sqrt(length)
+    has_text = F.col("length") > 0
+    return found.select("row", "length", F.transform("sums", lambda s: s / length).alias("means")).select(
+        "row",
+        F.when(has_text, F.get(F.array(*map(F.lit, models.languages)), best)).otherwise("und").alias("language"),
+        F.when(has_text, 1 / ahead).otherwise(0.0).alias("score"),
+        F.when(has_text, mean).otherwise(0.0).alias("cross_entropy"),
+        (has_text & (mean <= limit)).alias("accepted"),
+    )
 
 
 def in_fold(id_column: str, folds: int, fold: int):

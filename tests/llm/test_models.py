@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 
 from basketlens.llm import language, quality_classifier
-from basketlens.llm.language import kneser_ney, probability
 
 SYLLABLES = {"xa": ["ka", "lo", "mi", "tu"], "yb": ["str", "ein", "och", "gel"]}
 
@@ -16,12 +17,61 @@ def _text(lang: str, words: int) -> str:
     return " ".join("".join(random.choices(SYLLABLES[lang], k=3)) for _ in range(words))
 
 
-def test_probabilities_sum_to_one():
-    keys = np.unique(np.random.default_rng(2).integers(1, 6, (300, 4)).astype(np.uint64) @ np.array([1 << 48, 1 << 32, 1 << 16, 1], np.uint64))
-    levels = kneser_ney(keys, np.arange(1, len(keys) + 1))
-    context = (keys[:1] >> np.uint64(16)) << np.uint64(16)
-    total = probability(levels, context + np.arange(1, 7, dtype=np.uint64)).sum()
-    assert abs(total - 1) < 1e-9
+def _direct(texts: list[str], wanted: set[str]) -> dict[str, float]:
+    """Surprise of each wanted sequence in one language, by the textbook formula over plain dictionaries."""
+    counts = Counter(seq for text in texts for seq in _sequences(text))
+    letters = len({seq[-1] for seq in counts})
+    levels = []
+    for _ in range(4):
+        once, twice = (sum(n == k for n in counts.values()) for k in (1, 2))
+        discount = once / (once + 2 * twice) if once else 0.5
+        followers: dict[str, list[int]] = {}
+        for seq, n in counts.items():
+            followers.setdefault(seq[:-1], []).append(n)
+        levels.append((counts, discount, followers))
+        counts = Counter(seq[1:] for seq in counts)
+
+    def probability(seq: str) -> float:
+        if not seq:
+            return 1 / (letters + 1)
+        counts, discount, followers = levels[4 - len(seq)]
+        shorter = probability(seq[1:])
+        if seq[:-1] not in followers:
+            return shorter
+        after = followers[seq[:-1]]
+        left = sum(min(n, discount) for n in after)
+        return (max(counts[seq] - discount, 0) + left * shorter) / sum(after)
+
+    return {seq: -math.log(probability(seq)) for seq in wanted}
+
+
+def _sequences(text: str) -> list[str]:
+    padded = "    " + " ".join("".join(c.lower() if c.isalpha() else " " for c in text).split())
+    return [padded[i - 3 : i + 1] for i in range(4, len(padded))]
+
+
+def test_surprise_matches_a_direct_computation(spark, monkeypatch):
+    """Made-up languages, one of them far smaller; with few scores at once, sequences take many passes."""
+    random.seed(4)
+    learned = {"xa": [_text("xa", 300) for _ in range(20)], "yb": [_text("yb", 8)], "zc": ["Ωμέγα και άλφα"]}
+    table = [(text, lang) for lang, texts in learned.items() for text in texts]
+    models = language.train(spark.createDataFrame(table, "text string, lang string"))
+    asked = [_text("xa", 9), _text("yb", 9), "μέγα", "new words, qqq", "x"]
+    expected = []
+    for text in asked:
+        own = _sequences(text)
+        means = []
+        for texts in learned.values():
+            direct = _direct(texts, set(own))
+            means.append(sum(direct[seq] for seq in own) / len(own))
+        expected.append((["xa", "yb", "zc"][int(np.argmin(means))], min(means)))
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(asked)], "doc_id long, text string")
+    for scores in (16_000_000, 60):
+        monkeypatch.setattr(language, "MODEL_SCORES", scores)
+        found = sorted(language.identify(docs, models).collect())
+        assert [row.language for row in found] == [name for name, _ in expected]
+        assert np.allclose([row.cross_entropy for row in found], [mean for _, mean in expected], atol=1e-5)
+        assert [row.accepted for row in found][:3] == [True] * 3
 
 
 def test_language_of_held_out_and_odd_texts(spark):
