@@ -211,7 +211,7 @@ def train(docs: DataFrame, text_column: str = "text", language_column: str = "la
         levels = kneser_ney(counts, len(names))
         letters = levels[0].shares.agg(*(F.count(F.get("share", F.lit(i))) for i in range(len(names)))).first()
         uniform = [1 / (count + 1) for count in letters]
-        own = counts.join(surprises(counts.select("key").distinct(), levels, uniform), "key")
+        own = counts.join(surprises(staged(counts.select("key").distinct(), folder), levels, uniform), "key")
         s, n = F.get("surprise", F.col("number")).cast("double"), F.col("n")
         sums = own.groupBy("number").agg(F.sum(n).alias("n"), F.sum(n * s).alias("s"), F.sum(n * s * s).alias("squares"))
         limits, spread = [0.0] * len(names), [0.0] * len(names)
@@ -265,7 +265,7 @@ def identify(
         )
     with scratch_folder(docs.sparkSession) as folder:
         texts = docs.select(F.col(text_column).alias("text")).where("text is not null")
-        keys = texts.mapInArrow(_keys, "key long").distinct()
+        keys = staged(texts.mapInArrow(_keys, "key long").distinct(), folder)
         scores = staged(surprises(keys, models.levels, models.uniform), folder)
         passes = max(1, math.ceil(scores.count() * len(models.languages) / MODEL_SCORES))
         found = given
