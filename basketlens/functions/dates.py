@@ -73,8 +73,9 @@ def epoch_micros_of(df: DataFrame, name: str) -> Column:
     if isinstance(dtype, DateType):
         return F.unix_date(col).cast("long") * F.lit(MICROS_PER_DAY)
     if isinstance(dtype, TimestampNTZType):
-        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        return F.timestamp_diff("MICROSECOND", epoch, col)
+        # By its parts: a difference of times would depend on the session's summer time.
+        seconds = F.unix_date(F.to_date(col)).cast("long") * 86_400 + F.hour(col) * 3600 + F.minute(col) * 60
+        return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), col) * 1_000_000).cast("long")
     return F.unix_micros(col)
 
 

@@ -16,7 +16,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("customers", "products", "shop_orders", "order_items", "order_updates")
+TABLES = ("customers", "products", "shop_orders", "order_items", "order_updates", "events")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -24,6 +24,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
+        if not os.path.exists(path):
+            continue
         if os.path.isdir(path):
             path = os.path.join(path, "*.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
