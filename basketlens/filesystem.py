@@ -3,8 +3,8 @@
 Spark writes a folder of part files.  Publishing one of them under a chosen
 name is a rename done from the Spark driver with the cluster's own Hadoop
 client, so it works on HDFS, object stores and local disks alike, and never
-moves data through Python.  Only staging folders created by this module are
-ever deleted.
+moves data through Python.  Only folders that the same run created are ever
+deleted.
 """
 
 from __future__ import annotations
@@ -112,6 +112,13 @@ def rename_all(spark: SparkSession, moves: list[tuple[str, str]], threads: int =
             done.result()
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller created in this run, if it is there."""
+    fs, folder = filesystem(spark, path), hpath(spark, path)
+    if fs.exists(folder):
+        fs.delete(folder, True)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A fresh, uniquely named folder under ``parent``, removed afterwards.
@@ -124,10 +131,7 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        fs = filesystem(spark, path)
-        p = hpath(spark, path)
-        if fs.exists(p):
-            fs.delete(p, True)
+        remove_own_folder(spark, path)
 
 
 def part_files(spark: SparkSession, folder: str) -> list[str]:

@@ -134,11 +134,11 @@ def stage_completed_lines(spark: SparkSession, tables: dict[str, DataFrame], fol
 
 
 def _write_counted(df: DataFrame, write, then=None) -> int:
-    """Write a table and count its rows on the way; ``then``, if given, reads the same rows."""
+    """Write a table and count the rows written; ``then``, if given, reads the same rows."""
     kept = df.persist(StorageLevel.MEMORY_AND_DISK) if then else df
     try:
         written = Observation()
-        write(kept.observe(written, F.count(F.lit(1)).alias("rows")))
+        write(kept, written)
         if then:
             then(kept)
         return written.get["rows"]
@@ -226,7 +226,7 @@ def _build_and_write(tables, lines, output_path, when, generate_reports, lists:
 
         n = _write_counted(
             customer_360(customers, orders, when),
-            lambda d: write_named_csv(d, output_path, CUSTOMER_360_FILE),
+            lambda d, rows: write_named_csv(d, output_path, CUSTOMER_360_FILE, rows=rows),
             report_and_list if keep_top or generate_reports else None,
         )
         report_row = [("quality_report", QUALITY_REPORT_FOLDER, 1)] if generate_reports else []
@@ -235,7 +235,7 @@ def _build_and_write(tables, lines, output_path, when, generate_reports, lists:
     def performance() -> list:
         n = _write_counted(
             performance_of_lines(products, lines),
-            lambda d: write_named_csv(d, output_path, perf_name),
+            lambda d, rows: write_named_csv(d, output_path, perf_name, rows=rows),
             listing("products", top_products, "product_id", "revenue"),
         )
         return [("product_performance", perf_name, n)]
@@ -247,8 +247,8 @@ def _build_and_write(tables, lines, output_path, when, generate_reports, lists:
         day = F.make_date("order_year", "order_month", "order_day").cast("string")
         n = _write_counted(
             daily,
-            lambda d: write_partitioned_csv(
-                d, fsys.join(output_path, SALES_SUMMARY_FOLDER), ["year", "month"], SALES_SUMMARY_PREFIX
+            lambda d, rows: write_partitioned_csv(
+                d, fsys.join(output_path, SALES_SUMMARY_FOLDER), ["year", "month"], SALES_SUMMARY_PREFIX, rows=rows
             ),
             listing("sales", recent_sales, day, "total_revenue"),
         )
@@ -257,7 +257,7 @@ def _build_and_write(tables, lines, output_path, when, generate_reports, lists:
     def behavior() -> list:
         n = _write_counted(
             behavior_of_lines(customers, lines, products),
-            lambda d: write_named_parquet(d, output_path, CUSTOMER_BEHAVIOR_FILE),
+            lambda d, rows: write_named_parquet(d, output_path, CUSTOMER_BEHAVIOR_FILE, rows=rows),
         )
         return [("customer_behavior", CUSTOMER_BEHAVIOR_FILE, n)]
 

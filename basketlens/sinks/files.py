@@ -20,7 +20,7 @@ import datetime as _dt
 import posixpath
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import resolve_as_of
@@ -37,6 +37,15 @@ QUALITY_REPORT_SCHEMA = """
 ONE_FILE = {"maxRecordsPerFile": "0"}
 
 
+def _counted(df: DataFrame, rows: Observation | None) -> DataFrame:
+    """Let `rows` receive the number of rows written.
+
+    It is taken in the tasks that write, whose results count once. Before a
+    shuffle, rows of a task that a lost executor makes Spark repeat would count again.
+    """
+    return df if rows is None else df.observe(rows, F.count(F.lit(1)).alias("rows"))
+
+
 def _write_single(
     df: DataFrame,
     output_path: str,
@@ -45,6 +54,7 @@ def _write_single(
     options: Mapping[str, str] | None = None,
     order_by: Sequence[str] | None = None,
     single_partition: bool = False,
+    rows: Observation | None = None,
 ) -> str:
     spark = df.sparkSession
     target = fsys.join(output_path, file_name)
@@ -52,7 +62,7 @@ def _write_single(
     if order_by:
         one = one.sortWithinPartitions(*order_by)
     with fsys.staging_folder(spark, output_path) as staging:
-        one.write.format(fmt).options(**(options or {}), **ONE_FILE).save(staging)
+        _counted(one, rows).write.format(fmt).options(**(options or {}), **ONE_FILE).save(staging)
         parts = fsys.part_files(spark, staging)
         if len(parts) != 1:
             raise OSError(f"expected one data file in {staging}, found {len(parts)}")
@@ -67,22 +77,29 @@ def write_named_csv(
     delimiter: str = ",",
     header: bool = True,
     order_by: Sequence[str] | None = None,
+    rows: Observation | None = None,
     **options,
 ) -> str:
     """Write one CSV file ``output_path/file_name``, replacing an older one.
 
     Spark's CSV defaults apply: text is written without leading or
     trailing white space and values holding the delimiter, quotes or line
-    breaks are quoted.  Read such files back with ``multiLine``.  Returns
-    the file's path.
+    breaks are quoted.  Read such files back with ``multiLine``.  ``rows``
+    receives the number of rows.  Returns the file's path.
     """
     opts = {**CSV_DEFAULTS, "header": str(header).lower(), "sep": delimiter, **options}
-    return _write_single(df, output_path, file_name, "csv", opts, order_by)
+    return _write_single(df, output_path, file_name, "csv", opts, order_by, rows=rows)
 
 
-def write_named_parquet(df: DataFrame, output_path: str, file_name: str, order_by: Sequence[str] | None = None) -> str:
+def write_named_parquet(
+    df: DataFrame,
+    output_path: str,
+    file_name: str,
+    order_by: Sequence[str] | None = None,
+    rows: Observation | None = None,
+) -> str:
     """Write one Parquet file ``output_path/file_name``, replacing an older one."""
-    return _write_single(df, output_path, file_name, "parquet", None, order_by)
+    return _write_single(df, output_path, file_name, "parquet", None, order_by, rows=rows)
 
 
 def write_named_jsonl(
@@ -127,6 +144,7 @@ def write_partitioned_csv(
     file_prefix: str,
     delimiter: str = ",",
     header: bool = True,
+    rows: Observation | None = None,
     **options,
 ) -> str:
     """Write ``k1=v1/k2=v2/<prefix>_k1_v1_k2_v2.csv`` for each partition.
@@ -142,7 +160,7 @@ def write_partitioned_csv(
     opts = {**CSV_DEFAULTS, "header": str(header).lower(), "sep": delimiter, **options}
     fsys.mkdirs(spark, output_path)
     with fsys.staging_folder(spark, output_path) as staging:
-        df.repartition(*cols).write.partitionBy(*cols).options(**opts, **ONE_FILE).csv(staging)
+        _counted(df.repartition(*cols), rows).write.partitionBy(*cols).options(**opts, **ONE_FILE).csv(staging)
         base = fsys.hpath(spark, staging).toUri().getPath().rstrip("/")
         moves = []
         for part in fsys.part_files(spark, staging):
