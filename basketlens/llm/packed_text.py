@@ -19,6 +19,8 @@ from xxhash import xxh3_64_intdigest
 
 #: Text handled at once, in bytes. A longer row makes a slice of its own.
 SLICE_BYTES = 1_000_000
+#: Words of more bytes than this are hashed one by one.
+LONG_WORD = 128
 
 
 def carried(docs: DataFrame, text_column: str, keep: list[str] | None) -> DataFrame:
@@ -132,11 +134,28 @@ def distinct_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tu
 def words(
     data: np.ndarray, bounds: np.ndarray, table: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, ASCII letters in lower case, and each row's bounds in them."""
+    """Hashes of all words, ASCII letters in lower case, and each row's bounds in them.
+
+    Eight bytes at a time are mixed into the hashes of all words that have them.
+    """
     starts, ends, rows = word_spans(data, bounds, table)
-    numbers, distinct = distinct_words(_lower_case()[data], starts, ends)
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct.to_pylist()), np.uint64, len(distinct))
-    return hashes[numbers], rows
+    sizes = ends - starts
+    lower = np.zeros(len(data) + 8, np.uint8)
+    np.take(_lower_case(), data, out=lower[:-8])
+    # The eight bytes from each place on as one number.
+    eights = np.ndarray(len(data) + 1, "<u8", lower, strides=(1,))
+    hashes = mixed(sizes.astype(np.uint64))
+    left = np.flatnonzero(sizes <= LONG_WORD)
+    for at in range(0, LONG_WORD, 8):
+        values = eights[starts[left] + at]
+        beyond = np.maximum(0, at + 8 - sizes[left]).astype(np.uint64) * np.uint64(8)
+        hashes[left] = mixed(hashes[left] + ((values << beyond) >> beyond))
+        left = left[sizes[left] > at + 8]
+        if not len(left):
+            break
+    for word in np.flatnonzero(sizes > LONG_WORD).tolist():
+        hashes[word] = xxh3_64_intdigest(lower[starts[word] : ends[word]])
+    return hashes, rows
 
 
 def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
