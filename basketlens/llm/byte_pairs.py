@@ -14,7 +14,6 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from basketlens.llm import packed_text
 from basketlens.llm.staging import staged_in_buckets
@@ -100,16 +99,14 @@ class _Block:
     def __init__(self) -> None:
         self.rows: list[pa.Array] = []
         self.counts: list[np.ndarray] = []
-        self.numbers: list[np.ndarray] = []
-        self.words: dict[bytes, int] = {}
+        self.words: list[pa.Array] = []
         self.size = 0
 
     def add(self, rows: pa.Array, texts: pa.Array) -> None:
         numbers, distinct, bounds = pre_tokens(texts)
-        known = [self.words.setdefault(word, len(self.words)) for word in distinct.to_pylist()]
         self.rows.append(rows)
         self.counts.append(np.diff(bounds))
-        self.numbers.append(np.array(known, np.uint32)[numbers])
+        self.words.append(pa.DictionaryArray.from_arrays(pa.array(numbers), distinct.cast(pa.binary())))
         self.size += pc.sum(pc.binary_length(texts)).as_py() or 0
 
     def lists(self, buckets: int) -> tuple[bytes, bytes, bytes, list[bytes]]:
@@ -118,21 +115,26 @@ class _Block:
         Words are listed by bucket of their hash and then in their own order,
         in which neighbours begin alike and compress well.
         """
-        numbers = np.concatenate(self.numbers)
-        self.numbers.clear()
+        words = pa.chunked_array(self.words).unify_dictionaries()
+        self.words.clear()
+        distinct = words.chunk(0).dictionary
+        numbers = np.concatenate([chunk.indices.to_numpy() for chunk in words.chunks])
         # Frequent words get small numbers, whose upper bytes compress well.
-        order = np.argsort(-np.bincount(numbers, minlength=len(self.words)), kind="stable")
+        order = np.argsort(-np.bincount(numbers, minlength=len(distinct)), kind="stable")
         rank = np.empty(len(order), np.uint32)
         rank[order] = np.arange(len(order))
         planes = rank[numbers].view(np.uint8).reshape(-1, 4)
         text_order = packed({str(k): pa.array(planes[:, k].copy()) for k in range(4)})
-        by_bucket: list[list[bytes]] = [[] for _ in range(buckets)]
-        for word in sorted(self.words):
-            by_bucket[xxh3_64_intdigest(word) % buckets].append(word)
-        listed = rank[[self.words[word] for words in by_bucket for word in words]]
+        data, bounds = packed_text.packed_bytes(distinct)
+        bucket = (packed_text.span_hashes(data, bounds[:-1], bounds[1:]) % np.uint64(buckets)).astype(np.int64)
+        listed = pc.sort_indices(
+            pa.table({"bucket": bucket, "word": distinct}), sort_keys=[("bucket", "ascending"), ("word", "ascending")]
+        )
+        by_bucket = distinct.take(listed)
+        ends = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))]).tolist()
+        lists = [packed({"word": by_bucket.slice(a, b - a)}) for a, b in zip(ends[:-1], ends[1:], strict=True)]
         rows = packed({"row": pa.concat_arrays(self.rows), "count": pa.array(np.concatenate(self.counts))})
-        lists = [packed({"word": pa.array(words, pa.binary())}) for words in by_bucket]
-        return rows, text_order, packed({"number": pa.array(listed)}), lists
+        return rows, text_order, packed({"number": pa.array(rank[listed.to_numpy()])}), lists
 
 
 def _numbered(buckets: int, text_column: str):

@@ -64,14 +64,19 @@ def slices(
         release_memory()
 
 
-def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of all rows and the n + 1 row bounds; null counts as empty."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+def packed_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of all rows of a string or binary column without nulls, and the n + 1 row bounds."""
+    column = column.cast(pa.large_binary())
     bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset :][: len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all rows and the n + 1 row bounds; null counts as empty."""
+    return packed_bytes(pc.fill_null(column.cast(pa.large_string()), ""))
+
+
 def byte_table(separators: Iterable[int]) -> np.ndarray:
     """A flag for each byte value: part of a word or not."""
     table = np.ones(256, bool)
@@ -131,31 +136,35 @@ def distinct_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tu
     return found.indices.to_numpy(), found.dictionary
 
 
-def words(
-    data: np.ndarray, bounds: np.ndarray, table: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, ASCII letters in lower case, and each row's bounds in them.
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of data[start:end] for each span.
 
-    Eight bytes at a time are mixed into the hashes of all words that have them.
+    Eight bytes at a time are mixed into the hashes of all spans that have them.
     """
-    starts, ends, rows = word_spans(data, bounds, table)
     sizes = ends - starts
-    lower = np.zeros(len(data) + 8, np.uint8)
-    np.take(_lower_case(), data, out=lower[:-8])
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
     # The eight bytes from each place on as one number.
-    eights = np.ndarray(len(data) + 1, "<u8", lower, strides=(1,))
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     hashes = mixed(sizes.astype(np.uint64))
     left = np.flatnonzero(sizes <= LONG_WORD)
     for at in range(0, LONG_WORD, 8):
         values = eights[starts[left] + at]
-        beyond = np.maximum(0, at + 8 - sizes[left]).astype(np.uint64) * np.uint64(8)
+        beyond = np.minimum(63, np.maximum(0, at + 8 - sizes[left]) * 8).astype(np.uint64)
         hashes[left] = mixed(hashes[left] + ((values << beyond) >> beyond))
         left = left[sizes[left] > at + 8]
         if not len(left):
             break
-    for word in np.flatnonzero(sizes > LONG_WORD).tolist():
-        hashes[word] = xxh3_64_intdigest(lower[starts[word] : ends[word]])
-    return hashes, rows
+    for span in np.flatnonzero(sizes > LONG_WORD).tolist():
+        hashes[span] = xxh3_64_intdigest(data[starts[span] : ends[span]])
+    return hashes
+
+
+def words(
+    data: np.ndarray, bounds: np.ndarray, table: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, ASCII letters in lower case, and each row's bounds in them."""
+    starts, ends, rows = word_spans(data, bounds, table)
+    return span_hashes(_lower_case()[data], starts, ends), rows
 
 
 def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
