@@ -125,6 +125,7 @@ class _Block:
         rank[order] = np.arange(len(order))
         planes = rank[numbers].view(np.uint8).reshape(-1, 4)
         text_order = packed({str(k): pa.array(planes[:, k].copy()) for k in range(4)})
+        del words, numbers, planes
         data, bounds = packed_text.packed_bytes(distinct)
         bucket = (packed_text.span_hashes(data, bounds[:-1], bounds[1:]) % np.uint64(buckets)).astype(np.int64)
         listed = pc.sort_indices(

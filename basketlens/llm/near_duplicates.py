@@ -165,6 +165,8 @@ def _across(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.drop_duplicates("id")
     sets = [np.asarray(found, np.int64) for found in rows["shingles"]]
     found = links_across(rows["id"].to_numpy(), rows["component"].to_numpy(), sets)
+    del rows, sets
+    packed_text.release_memory()
     return pd.DataFrame(found, columns=["id", "leader"], dtype="int64")
 
 
