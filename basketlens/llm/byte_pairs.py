@@ -229,12 +229,15 @@ def _encoded(ranks: dict[bytes, int]):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("block"), batch.column("bucket"), pa.array(lists)], ["block", "bucket", "ids"]
             )
+        known.clear()
+        packed_text.release_memory()
 
     return encode
 
 
 def _reassembled(blocks: pa.Table, lists: pa.Table) -> pa.Table:
     """Put the ids of all pre-tokens back in text order, one list for each row."""
+    packed_text.release_memory()
     found = lists.sort_by("bucket")["ids"].to_pylist()
     ids = pa.concat_arrays([unpacked(data).column("ids") for data in found])
     place = np.empty(len(ids), np.int64)
