@@ -52,7 +52,9 @@ def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     The vocabulary lies in the folder TOKENIZER_DIR. A null text has no tokens, like an empty one.
     """
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks, keep=["doc_id"]), ranks)
+    # Written in between, so that a task has one Python worker at a time and not two.
+    encoded = staged(byte_pairs.encode(docs, ranks, keep=["doc_id"]))
+    decoded = byte_pairs.decode(encoded, ranks)
     return decoded.select("row.doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
