@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm import byte_pairs, decontamination, language, near_duplicates, quality_classifier
-from basketlens.llm.staging import staged
+from basketlens.staging import staged
 from basketlens.sources.tables import read_table
 
 
