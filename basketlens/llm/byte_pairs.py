@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm import packed_text
-from basketlens.llm.staging import staged_in_buckets
 from basketlens.sources.tables import read_table
+from basketlens.staging import staged_in_buckets
 
 #: Text whose words share one list, in bytes.
 BLOCK_BYTES = 12_000_000

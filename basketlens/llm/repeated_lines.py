@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.hot_keys import join_totals
-from basketlens.llm.staging import scratch_folder, staged, staged_in_buckets
 from basketlens.sources.tables import read_table
+from basketlens.staging import scratch_folder, staged, staged_in_buckets
 
 #: A line is repeated if it has this many characters and stands in this many documents.
 LEAST_CHARACTERS, LEAST_DOCUMENTS = 1, 10
