@@ -10,6 +10,7 @@ deleted.
 from __future__ import annotations
 
 import posixpath
+import shutil
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -65,6 +66,17 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return int(filesystem(spark, path).getContentSummary(hpath(spark, path)).getLength())
 
 
+def largest_file_bytes(spark: SparkSession, pattern: str) -> int:
+    """Bytes of the largest file that a path or glob names, or that lies below a folder it names."""
+    fs = filesystem(spark, pattern)
+    sizes = [0]
+    for found in fs.globStatus(hpath(spark, pattern)) or []:
+        files = fs.listFiles(found.getPath(), True)
+        while files.hasNext():
+            sizes.append(files.next().getLen())
+    return max(sizes)
+
+
 def mkdirs(spark: SparkSession, folder: str) -> None:
     filesystem(spark, folder).mkdirs(hpath(spark, folder))
 
@@ -97,6 +109,35 @@ def rename_replacing(spark: SparkSession, src: str, dst: str) -> None:
     fc.rename(s, d, opts)
 
 
+def on_shared_disk(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies on a disk that tasks can open as plain files."""
+    return _is_local_checksum_fs(spark, filesystem(spark, path))
+
+
+def join_files(spark: SparkSession, parts: list[str], target: str) -> None:
+    """Make one new file of several in their order; each is copied to its place by a task of its own.
+
+    Needs a shared disk. A repeated task writes the same bytes to the same place.
+    """
+    fs = filesystem(spark, target)
+    into, places, end = hpath(spark, target).toUri().getPath(), [], 0
+    for part in parts:
+        size = fs.getFileStatus(hpath(spark, part)).getLen()
+        if size:
+            places.append((hpath(spark, part).toUri().getPath(), end))
+            end += size
+    fs.getRawFileSystem().create(hpath(spark, target)).close()
+
+    def copy(place: tuple[str, int]) -> None:
+        source, start = place
+        with open(source, "rb") as read, open(into, "r+b") as write:
+            write.seek(start)
+            shutil.copyfileobj(read, write, 1024 * 1024)
+
+    if places:
+        spark.sparkContext.parallelize(places, len(places)).foreach(copy)
+
+
 def rename_all(spark: SparkSession, moves: list[tuple[str, str]], threads: int = 16) -> None:
     """Publish many files at once; file-system calls run on a few threads.
 

@@ -1,8 +1,10 @@
 """Writers: named single files, timestamped snapshots, partitioned CSV and folders.
 
-Single-file sinks (``write_named_*``, ``write_timestamped``,
-``export_table``) suit result-sized tables: one file means one writing
-task.  The plan feeding them stays parallel, because they use
+Named CSV and JSON Lines files are written in parts by many tasks, which then
+copy their parts into one file; this needs a disk that all tasks share.  On
+other storage, and for Parquet, JSON arrays, other encodings and compressed
+files, one task writes the file, which suits result-sized tables.  The plan
+feeding that task stays parallel, because these sinks use
 ``repartition(1)`` (a shuffle into one final task) rather than
 ``coalesce(1)`` (which would pull the whole upstream stage into one task).
 For large outputs use ``write_directory`` or ``write_partitioned_csv``,
@@ -35,6 +37,8 @@ QUALITY_REPORT_SCHEMA = """
 """
 #: A named file holds all rows, also where the session limits rows per file.
 ONE_FILE = {"maxRecordsPerFile": "0"}
+#: Files with these options are more than their parts in a row.
+WHOLE_FILE_OPTIONS = {"encoding", "charset", "compression", "codec"}
 
 
 def _counted(df: DataFrame, rows: Observation | None) -> DataFrame:
@@ -46,6 +50,24 @@ def _counted(df: DataFrame, rows: Observation | None) -> DataFrame:
     return df if rows is None else df.observe(rows, F.count(F.lit(1)).alias("rows"))
 
 
+def _write_in_parts(
+    df: DataFrame, staging: str, fmt: str, options: Mapping[str, str], order_by: Sequence[str] | None, rows: Observation | None
+) -> str:
+    """Write CSV or JSON Lines by many tasks and join what they wrote; returns the joined file."""
+    spark = df.sparkSession
+    tables = [(_counted(df.orderBy(*order_by) if order_by else df, rows), {**options, "header": "false"})]
+    if fmt == "csv" and options["header"].lower() == "true":
+        tables.insert(0, (spark.createDataFrame([], df.schema), options))
+    parts = []
+    for i, (table, how) in enumerate(tables):
+        folder = fsys.join(staging, str(i))
+        table.write.format(fmt).options(**how, **ONE_FILE).save(folder)
+        parts += fsys.part_files(spark, folder)
+    joined = fsys.join(staging, "joined")
+    fsys.join_files(spark, parts, joined)
+    return joined
+
+
 def _write_single(
     df: DataFrame,
     output_path: str,
@@ -58,6 +80,10 @@ def _write_single(
 ) -> str:
     spark = df.sparkSession
     target = fsys.join(output_path, file_name)
+    if fmt in ("csv", "json") and not WHOLE_FILE_OPTIONS & {o.lower() for o in options} and fsys.on_shared_disk(spark, output_path):
+        with fsys.staging_folder(spark, output_path) as staging:
+            fsys.rename_replacing(spark, _write_in_parts(df, staging, fmt, options, order_by, rows), target)
+        return target
     one = df if single_partition else df.repartition(1)
     if order_by:
         one = one.sortWithinPartitions(*order_by)

@@ -171,3 +171,16 @@ def test_named_files_ignore_the_session_limit_of_rows_per_file(spark, scratch_di
         spark.conf.unset("spark.sql.files.maxRecordsPerFile")
     assert spark.read.option("header", "true").csv(scratch_dir + "/part=0").count() == 9
     assert spark.read.option("header", "true").csv(path).count() == 9
+
+
+def test_named_text_files_are_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    """The one file has all rows, in order, though no task wrote more than its own part."""
+    joined, join_files = [], W.fsys.join_files
+    monkeypatch.setattr(W.fsys, "join_files", lambda spark, parts, target: (joined.append(len(parts)), join_files(spark, parts, target)))
+    rows = spark.range(0, 1000, 1, 7)
+    lines = open(W.write_named_csv(rows, str(tmp_path), "rows.csv")).read().splitlines()
+    assert lines == ["id", *map(str, range(1000))]
+    path = W.write_named_jsonl(rows, str(tmp_path), "rows.jsonl")
+    assert [json.loads(line)["id"] for line in open(path)] == list(range(1000))
+    assert joined == [8, 7]
+    assert _names(tmp_path) == ["rows.csv", "rows.jsonl"]
