@@ -16,7 +16,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("customers", "products", "shop_orders", "order_items", "order_updates", "events")
+TABLES = ("customers", "products", "shop_orders", "order_items", "order_updates", "events", "documents")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
