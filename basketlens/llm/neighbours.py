@@ -29,12 +29,13 @@ HIDDEN, STEPS, RATE = 128, 300, 0.01
 
 def neighbour_graph(vectors: np.ndarray) -> np.ndarray:
     """For each vector, the rows of the others with the largest inner products."""
-    links = []
-    for start in range(0, len(vectors), 1000):
-        products = vectors[start : start + 1000] @ vectors.T
+    links = np.empty((len(vectors), LINKS), np.int64)
+    for start in range(0, len(vectors), 250):
+        products = vectors[start : start + 250] @ vectors.T
         products[np.arange(len(products)), start + np.arange(len(products))] = -np.inf
-        links.append(np.argpartition(-products, LINKS, axis=1)[:, :LINKS])
-    return np.concatenate(links)
+        # Copied into `links`: a slice would keep the whole order of all vectors in memory.
+        links[start : start + 250] = np.argpartition(-products, LINKS, axis=1)[:, :LINKS]
+    return links
 
 
 def balanced_partition(vectors: np.ndarray, links: np.ndarray, parts: int) -> np.ndarray:

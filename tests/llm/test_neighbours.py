@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 
-from basketlens.llm.neighbours import learn, nearest_neighbours
+from basketlens.llm.neighbours import LINKS, learn, nearest_neighbours, neighbour_graph
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -56,3 +58,17 @@ def test_partitions_prune_grouped_vectors():
     searched[query, part] = True
     assert np.take_along_axis(searched, place[nearest], axis=1).mean() >= 0.9
     assert np.bincount(query, stored[part]).mean() <= len(vectors) / 5
+
+
+def test_neighbour_graph_keeps_only_the_links():
+    vectors = np.random.default_rng(5).normal(size=(4000, 8))
+    tracemalloc.start()
+    try:
+        links = neighbour_graph(vectors)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    products = vectors[:5] @ vectors.T
+    products[np.arange(5), np.arange(5)] = -np.inf
+    assert [set(row) for row in links[:5]] == [set(row) for row in np.argsort(-products)[:, : LINKS]]
+    assert most < 50e6
