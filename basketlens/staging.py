@@ -51,6 +51,13 @@ def staged(table: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def staged_lines(lines: DataFrame) -> str:
+    """Write a table of one text column as lines into the shared folder; returns the path of their folder."""
+    path = f"{shared_folder(lines.sparkSession)}/basketlens-{uuid.uuid4().hex}"
+    lines.write.text(path)
+    return path
+
+
 def staged_in_buckets(table: DataFrame, column: str, buckets: int, folder: str | None = None) -> DataFrame:
     """Like `staged`, with the rows in files by the hash of `column` and sorted by it.
 
