@@ -4,95 +4,75 @@ An alert must come when nothing happens, so waiting for an order's next update
 would never raise it. Each update instead sets a deadline at once, and the alerts
 at any moment are the deadlines that have passed by then:
 
-* the stream keeps each order's updates in its state store, repeats left out, and
-  sends out the order's deadlines anew whenever an update arrives. An order has a
-  handful of updates;
-* a late update that shows an order had moved on in time gives a newer list
-  without that deadline, which withdraws the alert;
-* every list carries the number of its micro-batch, and the newest one counts. A
-  batch replayed after a crash writes the same lists again, so a restart neither
-  loses nor repeats an alert.
+* every micro-batch stores its updates with their deadlines. It looks up nothing of
+  earlier batches, so its cost does not grow with the orders seen so far;
+* a deadline stands unless a later update of the order has an earlier time. Reading the
+  alerts compares each order's stored updates in one sorted pass, so a late update
+  withdraws the alert that it disproves;
+* a batch replayed after a crash overwrites what it had stored, and a repeated update
+  counts once, so a restart neither loses nor repeats an alert.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlens import filesystem as fsys
 from basketlens.functions.dates import MICROS_PER_DAY, as_of_micros, resolve_as_of
-from basketlens.streaming.deltas import CHECKPOINT, DELTAS, all_deltas, delta_writer, read_stream, start_with_state
+from basketlens.streaming.deltas import CHECKPOINT, DELTAS, all_deltas, delta_writer, read_stream
 
 WAITING_STATUSES = ("Processing", "Shipped")
 STALL_DAYS = 7
 MERGE_EVERY = 50
 
 UPDATES = "order_id string, update_no long, status string, updated_at timestamp"
-DEADLINE = "update_no long, status string, stalled_since timestamp, alert_at timestamp"
+ALERTS = "order_id string, update_no long, status string, stalled_since timestamp, alert_at timestamp"
 
 
-def deadlines(updates: Column) -> Column:
-    """The deadlines that an order's updates leave standing.
+def with_deadlines(updates: DataFrame) -> DataFrame:
+    """Add `alert_at`: when the order will have stalled at this update. NULL if it isn't waiting or has no time."""
+    deadline = F.timestamp_micros(F.unix_micros("updated_at") + STALL_DAYS * MICROS_PER_DAY)
+    return updates.select(
+        "order_id", "update_no", "status", "updated_at", F.when(F.col("status").isin(*WAITING_STATUSES), deadline).alias("alert_at")
+    )
+
 
-    `updates` is an array of (update_no, updated_at, status). Of rows with one number
-    the latest counts, then the larger status, NULL lowest. Going back from the last
-    number, an update's deadline stands if no later number has a time before it. An
-    update without a time sets no deadline and ends none.
+def standing_deadlines(updates: DataFrame) -> DataFrame:
+    """The updates whose deadline no later update of their order has ended.
+
+    Of rows with one number the latest counts, then the larger status, NULL lowest.
+    An update without a time ends no deadline.
     """
-    no_deadline = F.array().cast(f"array<struct<{DEADLINE.replace(' ', ':').replace(',:', ',')}>>")
-    start = F.struct(
-        F.lit(None).cast("long").alias("update_no"), F.lit(None).cast("timestamp").alias("earliest"), no_deadline.alias("standing")
+    last_first = Window.partitionBy("order_id").orderBy(
+        F.desc("update_no"), F.desc_nulls_last("updated_at"), F.desc_nulls_last("status")
+    )
+    counts = F.coalesce(F.lag("update_no").over(last_first) != F.col("update_no"), F.lit(True))
+    later = last_first.rowsBetween(Window.unboundedPreceding, -1)
+    earliest = F.min(F.when(F.col("_counts"), F.col("updated_at"))).over(later)
+    return (
+        updates.withColumn("_counts", counts)
+        .withColumn("_next_at", earliest)
+        .where(F.col("_counts") & F.col("alert_at").isNotNull() & F.coalesce(F.col("_next_at") >= F.col("alert_at"), F.lit(True)))
+        .drop("_counts", "_next_at")
     )
 
-    def add(later: Column, update: Column) -> Column:
-        alert_at = F.timestamp_micros(F.unix_micros(update["updated_at"]) + STALL_DAYS * MICROS_PER_DAY)
-        stands = update["status"].isin(*WAITING_STATUSES) & F.coalesce(later["earliest"] >= alert_at, update["updated_at"].isNotNull())
-        deadline = F.struct(
-            update["update_no"].alias("update_no"),
-            update["status"].alias("status"),
-            update["updated_at"].alias("stalled_since"),
-            alert_at.alias("alert_at"),
-        )
-        return F.when(later["update_no"] == update["update_no"], later).otherwise(
-            F.struct(
-                update["update_no"].alias("update_no"),
-                F.least(later["earliest"], update["updated_at"]).alias("earliest"),
-                F.when(stands, F.concat(later["standing"], F.array(deadline))).otherwise(later["standing"]).alias("standing"),
-            )
-        )
-
-    return F.aggregate(F.sort_array(updates, asc=False), start, add, lambda last: last["standing"])
-
-
-def _newest_lists(lists: DataFrame) -> DataFrame:
-    newest = F.max_by("deadlines", "version").alias("deadlines")
-    return lists.groupBy("order_id").agg(newest, F.max("version").alias("version"))
-
-
-def start_stalled_orders_stream(
-    order_updates: DataFrame, state_path: str, available_now: bool = False, rocksdb: bool = True
-) -> StreamingQuery:
+
+def start_stalled_orders_stream(order_updates: DataFrame, state_path: str, available_now: bool = False) -> StreamingQuery:
     """Start the job over a stream of order updates; `state_path` holds its checkpoint and results.
 
     ``available_now`` processes what is there and stops; otherwise the query keeps running.
     """
-    own_updates = F.collect_set(F.struct("update_no", "updated_at", "status")).alias("updates")
-    per_order = order_updates.groupBy("order_id").agg(own_updates)
-    store = delta_writer(state_path, lambda lists: lists, _newest_lists, MERGE_EVERY)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store(batch.select("order_id", deadlines(F.col("updates")).alias("deadlines"), F.lit(batch_id).cast("long").alias("version")), batch_id)
-
     writer = (
-        per_order.writeStream.outputMode("update").foreachBatch(write)
+        order_updates.writeStream.foreachBatch(delta_writer(state_path, with_deadlines, DataFrame.distinct, MERGE_EVERY))
         .option("checkpointLocation", fsys.join(state_path, CHECKPOINT))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return start_with_state(writer, order_updates.sparkSession, rocksdb)
+    return writer.start()
 
 
 def start_from_folder(
@@ -105,9 +85,10 @@ def start_from_folder(
 def stalled_order_alerts(spark: SparkSession, state_path: str, as_of: _dt.datetime | str | None = None) -> DataFrame:
     """The alerts raised by `as_of`, now by default: one row per update at which an order stalled."""
     if not fsys.exists(spark, fsys.join(state_path, DELTAS)):
-        return spark.createDataFrame([], f"order_id string, {DEADLINE}")
+        return spark.createDataFrame([], ALERTS)
     due = F.unix_micros("alert_at") <= as_of_micros(resolve_as_of(as_of))
-    return _newest_lists(all_deltas(spark, state_path)).select("order_id", F.inline("deadlines")).where(due)
+    standing = standing_deadlines(all_deltas(spark, state_path)).where(due)
+    return standing.select("order_id", "update_no", "status", F.col("updated_at").alias("stalled_since"), "alert_at")
 
 
 STALLED_ORDER_ALERTS_SQL = """

@@ -48,3 +48,14 @@ def test_random_updates_in_any_order(spark, scratch_dir, monkeypatch):
         alerts = _run(spark, updates, state) if part in (1, 4) else None
     assert alerts.count() > 50
     assert_same(alerts, duck(scratch_dir), STALLED_ORDER_ALERTS_SQL)
+
+
+def test_a_batch_looks_up_nothing_of_earlier_ones(spark, scratch_dir):
+    updates, state = os.path.join(scratch_dir, "order_updates.parquet"), os.path.join(scratch_dir, "state")
+    for at in ("2024-03-01T00:00:00Z", "2024-03-01T00:00:00Z", "2024-03-02T00:00:00Z"):
+        _land(spark, [("a", 1, "Processing", at)], updates)
+    query = start_from_folder(spark, updates, state, files_per_batch=1, available_now=True)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
+    since = stalled_order_alerts(spark, state, DEFAULT_AS_OF).selectExpr("unix_seconds(stalled_since) AS at")
+    assert [row.at for row in since.collect()] == [1709337600]
